@@ -6,6 +6,7 @@ the cluster names in ``spark.checkpoint.dir``, or under ``hoverfleet.output.dir`
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,21 @@ OUTPUT_DIR_CONF = "hoverfleet.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as the session names it."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder the session names in ``spark.checkpoint.dir``.
+
+    A local-mode session runs every executor on this machine, so when it names no folder a
+    fresh one under the system temporary folder is taken. A cluster session must name one.
+    """
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        value = tempfile.mkdtemp(prefix="hoverfleet-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
