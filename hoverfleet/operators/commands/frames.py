@@ -1,0 +1,194 @@
+"""Small join helpers and per-round lookups of the state used by command guards."""
+
+from __future__ import annotations
+
+import itertools
+from functools import cached_property, reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hoverfleet.sources.state import State, distinct_drones, distinct_payload
+
+_ids = itertools.count()
+
+
+def _cond(pairs: list[tuple[str, str]]) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(left) == F.col(right) for left, right in pairs])
+
+
+def has(df: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], name: str) -> DataFrame:
+    """Add boolean ``name``: some ``lookup`` row matches on (df column, lookup column) pairs."""
+    tag = f"_h{next(_ids)}"
+    keys = (
+        lookup.select(*[F.col(r).alias(f"{tag}_{i}") for i, (_, r) in enumerate(on)]).distinct()
+        .withColumn(name, F.lit(True))
+    )
+    cond = _cond([(left, f"{tag}_{i}") for i, (left, _) in enumerate(on)])
+    return (
+        df.join(keys, cond, "left")
+        .drop(*[f"{tag}_{i}" for i in range(len(on))])
+        .withColumn(name, F.coalesce(F.col(name), F.lit(False)))
+    )
+
+
+def fetch(df: DataFrame, lookup: DataFrame, on: list[tuple[str, str]], values: dict[str, str]) -> DataFrame:
+    """Left-join values from ``lookup`` (unique on its key columns) as new columns of ``df``."""
+    tag = f"_f{next(_ids)}"
+    right = lookup.select(
+        *[F.col(r).alias(f"{tag}_{i}") for i, (_, r) in enumerate(on)],
+        *[F.col(v).alias(n) for n, v in values.items()],
+    )
+    cond = _cond([(left, f"{tag}_{i}") for i, (left, _) in enumerate(on)])
+    return df.join(right, cond, "left").drop(*[f"{tag}_{i}" for i in range(len(on))])
+
+
+def res(kind: str, *parts: Column | str) -> Column:
+    """A resource name such as 'drone_pos:gx|7'; NULL if any part is NULL."""
+    cols = [F.col(p) if isinstance(p, str) else p for p in parts]
+    key = cols[0].cast("string")
+    for c in cols[1:]:
+        key = F.concat(key, F.lit("|"), c.cast("string"))
+    return F.concat(F.lit(kind + ":"), key)
+
+
+def entry(resource: Column, mode: str) -> Column:
+    return F.struct(resource.alias("res"), F.lit(mode).alias("mode"))
+
+
+def explode_entries(df: DataFrame, entries: list[Column]) -> DataFrame:
+    """(seq, res, mode) rows from an array of resource entries per command, NULL names dropped."""
+    return (
+        df.select("seq", F.explode(F.array(*entries)).alias("e"))
+        .select("seq", "e.res", "e.mode")
+        .where(F.col("res").isNotNull())
+    )
+
+
+class Lookups:
+    """Distinct keys and values of the current state that guards look up.
+
+    Built once per round; each property is a lazy DataFrame over the round's state.
+    """
+
+    def __init__(self, state: State):
+        self.state = state
+
+    @cached_property
+    def users(self) -> DataFrame:
+        return self.state["users"].select("username").distinct()
+
+    @cached_property
+    def employees(self) -> DataFrame:
+        return self.state["employees"].select("username").distinct()
+
+    @cached_property
+    def tax_ids(self) -> DataFrame:
+        return self.state["employees"].where(F.col("tax_id").isNotNull()).select("tax_id").distinct()
+
+    @cached_property
+    def employee_tax(self) -> DataFrame:
+        return self.state["employees"].select("username", "tax_id").distinct()
+
+    @cached_property
+    def roles(self) -> DataFrame:
+        return self.state["staff_roles"].select("username", "role").distinct()
+
+    def role(self, name: str) -> DataFrame:
+        return self.roles.where(F.col("role") == name).select("username")
+
+    @cached_property
+    def pilot_licenses(self) -> DataFrame:
+        return (
+            self.state["staff_roles"].where((F.col("role") == "pilot") & F.col("license_id").isNotNull())
+            .select("username", "license_id").distinct()
+        )
+
+    @cached_property
+    def work_pairs(self) -> DataFrame:
+        return self.state["work_for"].select("username", "id").distinct()
+
+    @cached_property
+    def employer_counts(self) -> DataFrame:
+        return self.work_pairs.groupBy("username").agg(F.count(F.lit(1)).alias("employers"))
+
+    @cached_property
+    def services(self) -> DataFrame:
+        return self.state["delivery_services"].dropDuplicates(["id"]).select("id", "home_base", "manager")
+
+    @cached_property
+    def managed(self) -> DataFrame:
+        return (
+            self.state["delivery_services"].where(F.col("manager").isNotNull())
+            .select(F.col("manager").alias("username"), "id").distinct()
+        )
+
+    @cached_property
+    def flown(self) -> DataFrame:
+        return (
+            self.state["drones"].where(F.col("flown_by").isNotNull())
+            .select(F.col("flown_by").alias("username"), "id").distinct()
+        )
+
+    @cached_property
+    def drones(self) -> DataFrame:
+        return distinct_drones(self.state["drones"])
+
+    @cached_property
+    def followers(self) -> DataFrame:
+        """(leader id, leader tag, follower id, follower tag, follower hover)."""
+        return self.drones.where(F.col("swarm_id").isNotNull() & F.col("swarm_tag").isNotNull()).select(
+            F.col("swarm_id").alias("l_id"), F.col("swarm_tag").alias("l_tag"),
+            F.col("id").alias("f_id"), F.col("tag").alias("f_tag"), F.col("hover").alias("f_hover"),
+            F.col("fuel").alias("f_fuel"),
+        )
+
+    @cached_property
+    def follower_counts(self) -> DataFrame:
+        return self.followers.groupBy("l_id", "l_tag").agg(
+            F.count(F.lit(1)).alias("followers"), F.min("f_fuel").alias("min_follower_fuel")
+        )
+
+    @cached_property
+    def occupancy(self) -> DataFrame:
+        return self.drones.groupBy(F.col("hover").alias("label")).agg(F.count(F.lit(1)).alias("occupied"))
+
+    @cached_property
+    def ingredients(self) -> DataFrame:
+        return self.state["ingredients"].select("barcode").distinct()
+
+    @cached_property
+    def payload(self) -> DataFrame:
+        return distinct_payload(self.state["payload"])
+
+    @cached_property
+    def aboard(self) -> DataFrame:
+        return self.payload.groupBy("id", "tag").agg(F.sum("quantity").alias("aboard"))
+
+    @cached_property
+    def carried_barcodes(self) -> DataFrame:
+        return self.state["payload"].select("barcode").distinct()
+
+    @cached_property
+    def locations(self) -> DataFrame:
+        return self.state["locations"].dropDuplicates(["label"]).select("label", "x_coord", "y_coord", "space")
+
+    @cached_property
+    def coordinates(self) -> DataFrame:
+        return self.state["locations"].select("x_coord", "y_coord").distinct()
+
+    @cached_property
+    def restaurants(self) -> DataFrame:
+        return self.state["restaurants"].dropDuplicates(["long_name"]).select("long_name", "location")
+
+
+def reason_chain(guards: list[tuple[Column, str]]) -> Column:
+    """The name of the first guard that does not hold, or NULL when all hold.
+
+    A guard that evaluates to NULL (a NULL state value it needs) does not hold.
+    """
+    expr = None
+    for cond, name in guards:
+        failed = ~F.coalesce(cond, F.lit(False))
+        expr = F.when(failed, F.lit(name)) if expr is None else expr.when(failed, F.lit(name))
+    return expr
