@@ -41,16 +41,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def ready_flags(pending: DataFrame, look: Lookups, ops: list[str]) -> DataFrame:
+def resource_entries(pending: DataFrame, look: Lookups, ops: list[str]) -> DataFrame:
+    """(seq, res, mode) for the pending commands of ``ops``."""
+    return _union([COMMANDS[o].resources(pending.where(F.col("op") == o), look, pending) for o in ops])
+
+
+def ready_flags(pending: DataFrame, entries: DataFrame) -> DataFrame:
     """``pending`` with a boolean ``ready``: no earlier pending command conflicts with it."""
-    entries = _union([COMMANDS[o].resources(pending.where(F.col("op") == o), look, pending) for o in ops])
     firsts = entries.groupBy("res").agg(
         F.min(F.when(F.col("mode") == "w", F.col("seq"))).alias("fw"),
         F.min(F.when(F.col("mode") == "a", F.col("seq"))).alias("fa"),
         F.min(F.when(F.col("mode") == "r", F.col("seq"))).alias("fr"),
     )
     s, m = F.col("seq"), F.col("mode")
-    before = lambda col: F.coalesce(F.col(col) < s, F.lit(False))
+
+    def before(col: str):
+        return F.coalesce(F.col(col) < s, F.lit(False))
+
     conflict = (
         ((m == "r") & (before("fw") | before("fa")))
         | ((m == "a") & (before("fw") | before("fr")))
@@ -147,12 +154,20 @@ class RunResult:
 
 
 class CommandRun:
-    """One application of a command log to a state, kept under ``folder``."""
+    """One application of a command log to a state, kept under ``folder``.
 
-    def __init__(self, spark: SparkSession, folder: str, max_rounds: int = DEFAULT_MAX_ROUNDS):
+    Round results are cached; every ``commit_every`` rounds (and at the end) the changed tables,
+    the outcomes so far and a commit marker are written to ``folder``, which also cuts lineage. A
+    run started again on the same folder resumes from its last commit.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_rounds: int = DEFAULT_MAX_ROUNDS,
+                 commit_every: int = 8):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.max_rounds = max_rounds
+        self.commit_every = commit_every
+        self._cached: list[DataFrame] = []
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.folder, *parts])
@@ -168,12 +183,35 @@ class CommandRun:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once and cut its lineage, so later rounds plan against a short tree."""
+        return df.checkpoint(eager=True)
+
+    def _release(self, keep: list[DataFrame]) -> None:
+        for df in self._cached:
+            if not any(df is k for k in keep):
+                df.unpersist()
+        self._cached = [d for d in self._cached if any(d is k for k in keep)]
+
     def _last_round(self) -> int:
         if not self._exists(self._path("commits")):
             return -1
         row = self.spark.read.parquet(self._path("commits")).agg(F.max("round")).first()
         return -1 if row[0] is None else int(row[0])
 
+    def _commit(self, rnd: int, tables: State, sources: dict[str, str], dirty: set[str],
+                outcomes: list[DataFrame], pending: DataFrame) -> tuple[State, DataFrame]:
+        for t in sorted(dirty):
+            sources[t] = self._path(f"state/round={rnd}", t)
+            tables[t] = self._write(tables[t], f"state/round={rnd}", t)
+        if outcomes:
+            self._write(_union(outcomes), "outcomes", f"round={rnd}")
+        pending = self._write(pending, "pending", f"round={rnd}")
+        marker = self.spark.createDataFrame(sorted(sources.items()), "table_name string, source string")
+        self._write(marker.withColumn("round", F.lit(rnd)), "commits", f"c={rnd}")
+        self._release([])
+        return tables, pending
+
     def run(self, state: State, commands: DataFrame, ops: tuple[str, ...] | None = None) -> RunResult:
         last = self._last_round()
         if last < 0:
@@ -186,17 +224,23 @@ class CommandRun:
             for t in STATE_TABLES:
                 sources[t] = self._path("state", "round=0", t)
                 tables[t] = self._write(state[t], "state", "round=0", t)
-            self._write(self._state_index(sources), "commits/round=0")
-            pending = prepared.where(F.col("problem").isNull()).drop("problem")
+            pending = self._write(prepared.where(F.col("problem").isNull()).drop("problem"), "pending", "round=0")
+            marker = self.spark.createDataFrame(sorted(sources.items()), "table_name string, source string")
+            self._write(marker.withColumn("round", F.lit(0)), "commits", "c=0")
             rnd = 0
         else:
             prepared = self.spark.read.parquet(self._path("prepared"))
             tables, sources = self._state_at(last)
-            done = self.spark.read.parquet(self._path("outcomes")).select("seq")
-            pending = prepared.where(F.col("problem").isNull()).drop("problem").join(done, "seq", "left_anti")
+            pending = self.spark.read.parquet(self._path("pending", f"round={last}"))
             rnd = last
-        pending = self._write(pending, f"pending/round={rnd}")
-
+        static_ops = tuple(name for name, cmd in COMMANDS.items() if cmd.static)
+        static = self._write(
+            resource_entries(prepared.where(F.col("problem").isNull()), Lookups(tables), list(static_ops)),
+            "static_entries",
+        ) if last < 0 else self.spark.read.parquet(self._path("static_entries"))
+
+        dirty: set[str] = set()
+        outcomes: list[DataFrame] = []
         while True:
             ops_left = [r["op"] for r in pending.select("op").distinct().collect()]
             if not ops_left:
@@ -205,37 +249,34 @@ class CommandRun:
                 raise RuntimeError(f"command log not settled after {self.max_rounds} rounds")
             rnd += 1
             look = Lookups(tables)
-            flagged = self._write(ready_flags(pending, look, ops_left), f"flagged/round={rnd}")
+            dynamic = [o for o in ops_left if o not in static_ops]
+            entries = static.join(pending.select("seq"), "seq", "left_semi")
+            if dynamic:
+                entries = entries.unionByName(resource_entries(pending, look, dynamic))
+            flagged = self._keep(ready_flags(pending, entries))
             ready = flagged.where(F.col("ready")).drop("ready")
             ready_ops = [r["op"] for r in ready.select("op").distinct().collect()]
             if not ready_ops:
                 raise RuntimeError("no command is ready; resource declarations are inconsistent")
-            judged = self._write(
-                _union([COMMANDS[o].judge(ready.where(F.col("op") == o), look) for o in ready_ops]),
-                f"judged/round={rnd}",
-            )
+            judged = self._keep(_union([COMMANDS[o].judge(ready.where(F.col("op") == o), look) for o in ready_ops]))
             fx = Effects()
             for o in ready_ops:
                 COMMANDS[o].effects(judged.where((F.col("op") == o) & F.col("reason").isNull()), look, fx)
             for t, df in apply_effects(tables, fx).items():
-                sources[t] = self._path(f"state/round={rnd}", t)
-                tables[t] = self._write(df, f"state/round={rnd}", t)
-            self._write(
-                judged.select("seq", "op", "issued_at", F.col("reason").isNull().alias("accepted"), "reason"),
-                "outcomes", f"round={rnd}",
-            )
-            self._write(self._state_index(sources), f"commits/round={rnd}")
-            pending = flagged.where(~F.col("ready")).drop("ready")
-
-        outcomes = self.spark.read.parquet(self._path("outcomes")).select(*OUTCOME_COLUMNS)
-        return RunResult(outcomes, tables, rnd)
-
-    def _state_index(self, sources: dict[str, str]) -> DataFrame:
-        """A commit marker naming the folder that holds each table's current version."""
-        return self.spark.createDataFrame(sorted(sources.items()), "table_name string, source string")
+                tables[t] = self._keep(df)
+                dirty.add(t)
+            outcomes.append(judged.select("seq", "op", "issued_at", F.col("reason").isNull().alias("accepted"), "reason"))
+            pending = self._keep(flagged.where(~F.col("ready")).drop("ready"))
+            if rnd % self.commit_every == 0:
+                tables, pending = self._commit(rnd, tables, sources, dirty, outcomes, pending)
+                dirty, outcomes = set(), []
+        if dirty or outcomes:
+            tables, pending = self._commit(rnd, tables, sources, dirty, outcomes, pending)
+        result = self.spark.read.parquet(self._path("outcomes")).select(*OUTCOME_COLUMNS)
+        return RunResult(result, tables, rnd)
 
     def _state_at(self, rnd: int) -> tuple[State, dict[str, str]]:
-        index = self.spark.read.parquet(self._path("commits", f"round={rnd}")).collect()
+        index = self.spark.read.parquet(self._path("commits")).where(F.col("round") == rnd).collect()
         sources = {r["table_name"]: r["source"] for r in index}
         tables = {t: self.spark.read.schema(STATE_SCHEMAS[t]).parquet(p) for t, p in sources.items()}
         return tables, sources

@@ -87,6 +87,8 @@ def when_ok(cond: Column, e: Column) -> Column:
 class Command:
     name: str = ""
     changes: tuple[str, ...] = ()
+    # True when the resources depend on the command's arguments alone, not on the state.
+    static: bool = False
 
     def resources(self, cmds: DataFrame, look: Lookups, pending: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -111,6 +113,7 @@ def _role_row(df: DataFrame, role: str, license_id: Column | None = None, experi
 
 class AddOwner(Command):
     name, changes = "add_owner", ("users", "staff_roles")
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [entry(res("user", "username"), "w"), entry(res("owner", "username"), "w")])
@@ -126,6 +129,7 @@ class AddOwner(Command):
 
 class AddEmployee(Command):
     name, changes = "add_employee", ("users", "employees")
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [entry(res("user", "username"), "w"), entry(res("employee", "username"), "w"),
@@ -151,6 +155,7 @@ def _role_flags(df: DataFrame, look: Lookups, user_col: str = "username") -> Dat
 
 class AddPilotRole(Command):
     name, changes = "add_pilot_role", ("staff_roles",)
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [entry(res("employee", "username"), "r"), entry(res("pilot", "username"), "w"),
@@ -170,6 +175,7 @@ class AddPilotRole(Command):
 
 class AddWorkerRole(Command):
     name, changes = "add_worker_role", ("staff_roles",)
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [entry(res("employee", "username"), "r"), entry(res("worker", "username"), "w"),
@@ -187,6 +193,7 @@ class AddWorkerRole(Command):
 
 class AddIngredient(Command):
     name, changes = "add_ingredient", ("ingredients",)
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [entry(res("ingredient", "barcode"), "w")])
@@ -296,6 +303,7 @@ class AddLocation(Command):
 
 class StartFunding(Command):
     name, changes = "start_funding", ("restaurants",)
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [entry(res("owner", "owner"), "r"), entry(res("restaurant", "long_name"), "r"),
@@ -323,6 +331,7 @@ def _other_service(df: DataFrame, lookup: DataFrame, name: str) -> DataFrame:
 
 class HireEmployee(Command):
     name, changes = "hire_employee", ("work_for",)
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [
@@ -348,6 +357,7 @@ class HireEmployee(Command):
 
 class FireEmployee(Command):
     name, changes = "fire_employee", ("work_for",)
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [entry(res("work", "username"), "w"), entry(res("service_manager", "id"), "r"),
@@ -510,6 +520,7 @@ class LoadDrone(Command):
 
 class RefuelDrone(Command):
     name, changes = "refuel_drone", ("drones",)
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [entry(res("drone", "id", "tag"), "r"), entry(res("service", "id"), "r"),
@@ -607,6 +618,7 @@ class FlyDrone(Command):
 
 class PurchaseIngredient(Command):
     name, changes = "purchase_ingredient", ("payload", "restaurants", "drones")
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [
@@ -637,6 +649,7 @@ class PurchaseIngredient(Command):
 
 class RemoveIngredient(Command):
     name, changes = "remove_ingredient", ("ingredients",)
+    static = True
 
     def resources(self, cmds, look, pending):
         return explode_entries(cmds, [entry(res("ingredient", "barcode"), "w"), entry(res("carried", "barcode"), "r")])
