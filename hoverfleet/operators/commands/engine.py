@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hoverfleet.operators.commandlog import argument_problem, dedupe_command_log
 from hoverfleet.operators.commands.frames import Lookups
-from hoverfleet.operators.commands.ops import COMMANDS, Effects
+from hoverfleet.operators.commands.ops import COMMANDS, Effects, context, entries_of, reasons_of
 from hoverfleet.schema import STATE_SCHEMAS, STATE_TABLES
 from hoverfleet.sources.state import State
 
@@ -41,11 +41,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def resource_entries(pending: DataFrame, look: Lookups, ops: list[str]) -> DataFrame:
-    """(seq, res, mode) for the pending commands of ``ops``."""
-    return _union([COMMANDS[o].resources(pending.where(F.col("op") == o), look, pending) for o in ops])
-
-
 def ready_flags(pending: DataFrame, entries: DataFrame) -> DataFrame:
     """``pending`` with a boolean ``ready``: no earlier pending command conflicts with it."""
     firsts = entries.groupBy("res").agg(
@@ -233,12 +228,6 @@ class CommandRun:
             tables, sources = self._state_at(last)
             pending = self.spark.read.parquet(self._path("pending", f"round={last}"))
             rnd = last
-        static_ops = tuple(name for name, cmd in COMMANDS.items() if cmd.static)
-        static = self._write(
-            resource_entries(prepared.where(F.col("problem").isNull()), Lookups(tables), list(static_ops)),
-            "static_entries",
-        ) if last < 0 else self.spark.read.parquet(self._path("static_entries"))
-
         dirty: set[str] = set()
         outcomes: list[DataFrame] = []
         while True:
@@ -249,16 +238,13 @@ class CommandRun:
                 raise RuntimeError(f"command log not settled after {self.max_rounds} rounds")
             rnd += 1
             look = Lookups(tables)
-            dynamic = [o for o in ops_left if o not in static_ops]
-            entries = static.join(pending.select("seq"), "seq", "left_semi")
-            if dynamic:
-                entries = entries.unionByName(resource_entries(pending, look, dynamic))
-            flagged = self._keep(ready_flags(pending, entries))
+            ctx = self._keep(context(pending, look))
+            flagged = self._keep(ready_flags(ctx, entries_of(ctx, ops_left, look)))
             ready = flagged.where(F.col("ready")).drop("ready")
             ready_ops = [r["op"] for r in ready.select("op").distinct().collect()]
             if not ready_ops:
                 raise RuntimeError("no command is ready; resource declarations are inconsistent")
-            judged = self._keep(_union([COMMANDS[o].judge(ready.where(F.col("op") == o), look) for o in ready_ops]))
+            judged = self._keep(ready.withColumn("reason", reasons_of(ready_ops)))
             fx = Effects()
             for o in ready_ops:
                 COMMANDS[o].effects(judged.where((F.col("op") == o) & F.col("reason").isNull()), look, fx)
@@ -266,7 +252,7 @@ class CommandRun:
                 tables[t] = self._keep(df)
                 dirty.add(t)
             outcomes.append(judged.select("seq", "op", "issued_at", F.col("reason").isNull().alias("accepted"), "reason"))
-            pending = self._keep(flagged.where(~F.col("ready")).drop("ready"))
+            pending = self._keep(flagged.where(~F.col("ready")).select(*pending.columns))
             if rnd % self.commit_every == 0:
                 tables, pending = self._commit(rnd, tables, sources, dirty, outcomes, pending)
                 dirty, outcomes = set(), []

@@ -192,3 +192,62 @@ def reason_chain(guards: list[tuple[Column, str]]) -> Column:
         failed = ~F.coalesce(cond, F.lit(False))
         expr = F.when(failed, F.lit(name)) if expr is None else expr.when(failed, F.lit(name))
     return expr
+
+
+def role_flags(state: State) -> DataFrame:
+    """Per username: whether it holds the pilot, worker and owner roles, and its pilot license."""
+    roles = state["staff_roles"]
+    return roles.groupBy("username").agg(
+        F.max(F.col("role") == "pilot").alias("is_pilot"),
+        F.max(F.col("role") == "worker").alias("is_worker"),
+        F.max(F.col("role") == "owner").alias("is_owner"),
+        F.max(F.when(F.col("role") == "pilot", F.col("license_id"))).alias("license"),
+    )
+
+
+def counts_by_user(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("username").agg(F.count(F.lit(1)).alias("n"))
+
+
+def person_facts(state: State) -> DataFrame:
+    """Per username, in one row: user and employee existence, roles, pilot license, tax id,
+    and how many services the person works for, manages and flies drones for."""
+    s = F.lit(None).cast("string")
+    b = F.lit(None).cast("boolean")
+    n = F.lit(None).cast("long")
+    users = state["users"].select("username", F.lit(True).alias("is_user"), b.alias("is_employee"), s.alias("tax_id"),
+                                  b.alias("is_pilot"), b.alias("is_worker"), b.alias("is_owner"), s.alias("license"),
+                                  n.alias("employers"), n.alias("manages_n"), n.alias("flies_n"))
+    employees = state["employees"].select("username", b.alias("is_user"), F.lit(True).alias("is_employee"), "tax_id",
+                                          b.alias("is_pilot"), b.alias("is_worker"), b.alias("is_owner"),
+                                          s.alias("license"), n.alias("employers"), n.alias("manages_n"),
+                                          n.alias("flies_n"))
+    roles = state["staff_roles"].select(
+        "username", b.alias("is_user"), b.alias("is_employee"), s.alias("tax_id"),
+        (F.col("role") == "pilot").alias("is_pilot"), (F.col("role") == "worker").alias("is_worker"),
+        (F.col("role") == "owner").alias("is_owner"), F.when(F.col("role") == "pilot", F.col("license_id")).alias("license"),
+        n.alias("employers"), n.alias("manages_n"), n.alias("flies_n"))
+    pairs = service_pairs(state)
+    counts = pairs.groupBy("username").agg(
+        F.count_if(F.col("works")).cast("long").alias("employers"),
+        F.count_if(F.col("manages")).cast("long").alias("manages_n"),
+        F.count_if(F.col("flies")).cast("long").alias("flies_n"),
+    ).select("username", b.alias("is_user"), b.alias("is_employee"), s.alias("tax_id"), b.alias("is_pilot"),
+             b.alias("is_worker"), b.alias("is_owner"), s.alias("license"), "employers", "manages_n", "flies_n")
+    return users.unionByName(employees).unionByName(roles).unionByName(counts).groupBy("username").agg(
+        *[F.max(x).alias(x) for x in ("is_user", "is_employee", "is_pilot", "is_worker", "is_owner", "employers",
+                                      "manages_n", "flies_n")],
+        F.first("tax_id", ignorenulls=True).alias("tax_id"), F.max("license").alias("license"),
+    )
+
+
+def service_pairs(state: State) -> DataFrame:
+    """Per (username, service id): works for it, manages it, flies one of its drones."""
+    t, f = F.lit(True), F.lit(False)
+    works = state["work_for"].select("username", "id", t.alias("works"), f.alias("manages"), f.alias("flies"))
+    manages = state["delivery_services"].where(F.col("manager").isNotNull()).select(
+        F.col("manager").alias("username"), "id", f.alias("works"), t.alias("manages"), f.alias("flies"))
+    flies = state["drones"].where(F.col("flown_by").isNotNull()).select(
+        F.col("flown_by").alias("username"), "id", f.alias("works"), f.alias("manages"), t.alias("flies"))
+    return works.unionByName(manages).unionByName(flies).groupBy("username", "id").agg(
+        F.max("works").alias("works"), F.max("manages").alias("manages"), F.max("flies").alias("flies"))

@@ -1,9 +1,11 @@
 """The 23 fleet commands: the resources each declares, its guards and its effects.
 
-Every command is judged against the state at the start of a round. Its resources name the facts
-it reads ('r'), overwrites ('w') or changes by an amount that commutes with other such changes
-('a'). Facts that only grow (labels, services and restaurants are never deleted) let a command
-that is already certain to fail declare nothing.
+All pending commands of a round are first joined once with everything any guard needs from the
+state (:func:`context`); each command's resources and guards are then plain column expressions
+over that context. Resources name the facts a command reads ('r'), overwrites ('w') or changes
+by an amount that commutes with other such changes ('a'). Facts that only grow (labels, services
+and restaurants are never deleted) let a command that is already certain to fail declare
+nothing.
 """
 
 from __future__ import annotations
@@ -14,8 +16,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoverfleet.functions.expressions import fuel_between
-from hoverfleet.operators.commands.frames import Lookups, entry, explode_entries, fetch, has, reason_chain, res
-from hoverfleet.schema import COMMAND_ARG_COLUMNS
+from hoverfleet.operators.commands.frames import (
+    Lookups,
+    entry,
+    fetch,
+    has,
+    person_facts,
+    reason_chain,
+    res,
+    service_pairs,
+)
 
 c = F.col
 
@@ -27,23 +37,84 @@ def null_s() -> Column:
 def null_i() -> Column:
     return F.lit(None).cast("int")
 
-# Values a judged command carries to its effects, beyond its own arguments.
-EXTRA_COLUMNS: dict[str, str] = {
-    "x_home_base": "string",
-    "x_pilot": "string",
-    "x_flag": "boolean",
-    "x_flag2": "boolean",
-    "x_amount": "bigint",
-    "x_price": "int",
-}
-JUDGED_COLUMNS = ["seq", "op", "issued_at", *COMMAND_ARG_COLUMNS, "reason", *EXTRA_COLUMNS]
-
 
-def judged(df: DataFrame, reason: Column, **extras: Column) -> DataFrame:
-    cols = [c(x) for x in ["seq", "op", "issued_at", *COMMAND_ARG_COLUMNS]] + [reason.alias("reason")]
-    for name, typ in EXTRA_COLUMNS.items():
-        cols.append((extras[name] if name in extras else F.lit(None)).cast(typ).alias(name))
-    return df.select(*cols)
+def context(cmds: DataFrame, look: Lookups) -> DataFrame:
+    """Every pending command with the state facts its guards and resources need, as k_* columns."""
+    op = c("op")
+    d = (
+        cmds.withColumn("k_person", F.when(op == "add_drone", c("flown_by")).when(op == "add_service", c("manager"))
+                        .when(op == "start_funding", c("owner")).otherwise(c("username")))
+        .withColumn("k_tag", F.when(op == "leave_swarm", c("swarm_tag")).otherwise(c("tag")))
+        .withColumn("k_rest", F.when(op.isin("add_restaurant", "start_funding", "purchase_ingredient"), c("long_name")))
+        .withColumn("k_place", F.when(op == "add_restaurant", c("location")).when(op == "add_service", c("home_base"))
+                    .when(op == "add_location", c("label")).when(op == "fly_drone", c("destination")))
+    )
+    person = [("k_person", "username")]
+    pair = [("k_person", "username"), ("id", "id")]
+    drone = [("id", "id"), ("k_tag", "tag")]
+    d = fetch(d, person_facts(look.state), person, {
+        "k_user": "is_user", "k_employee": "is_employee", "k_pilot": "is_pilot", "k_worker": "is_worker",
+        "k_owner": "is_owner", "k_license": "license", "k_tax": "tax_id", "k_employers": "employers",
+        "k_manages_n": "manages_n", "k_flies_n": "flies_n"})
+    d = fetch(d, service_pairs(look.state), pair,
+              {"k_works": "works", "k_manages_it": "manages", "k_flies_it": "flies"})
+    d = has(d, look.tax_ids, [("tax_id", "tax_id")], "k_tax_used")
+    d = has(d, look.pilot_licenses, [("license_id", "license_id")], "k_license_used")
+    d = fetch(d, look.services, [("id", "id")], {"k_svc": "id", "k_base": "home_base", "k_manager": "manager"})
+    d = fetch(d, look.drones, drone, {"k_drone": "id", "k_hover": "hover", "k_fuel": "fuel", "k_cap": "capacity",
+                                      "k_dpilot": "flown_by", "k_sid": "swarm_id", "k_stag": "swarm_tag"})
+    d = fetch(d, look.drones, [("id", "id"), ("swarm_leader_tag", "tag")],
+              {"k_leader": "id", "k_lhover": "hover", "k_lpilot": "flown_by"})
+    d = fetch(d, look.drones, [("k_sid", "id"), ("k_stag", "tag")], {"k_followed_pilot": "flown_by"})
+    d = fetch(d, look.follower_counts, [("id", "l_id"), ("k_tag", "l_tag")],
+              {"k_followers": "followers", "k_min_ffuel": "min_follower_fuel"})
+    d = has(d, look.state["payload"], drone, "k_loaded")
+    d = fetch(d, look.aboard, drone, {"k_aboard": "aboard"})
+    d = fetch(d, look.payload, [("id", "id"), ("k_tag", "tag"), ("barcode", "barcode")],
+              {"k_item": "barcode", "k_qty": "quantity", "k_price": "price"})
+    d = has(d, look.ingredients, [("barcode", "barcode")], "k_ingredient")
+    d = has(d, look.carried_barcodes, [("barcode", "barcode")], "k_carried")
+    d = fetch(d, look.restaurants, [("k_rest", "long_name")], {"k_restaurant": "long_name", "k_rloc": "location"})
+    d = fetch(d, look.locations, [("k_place", "label")],
+              {"k_place_found": "label", "k_space": "space", "k_px": "x_coord", "k_py": "y_coord"})
+    d = fetch(d, look.locations, [("k_hover", "label")], {"k_hx": "x_coord", "k_hy": "y_coord", "k_hover_found": "label"})
+    d = fetch(d, look.locations, [("k_base", "label")], {"k_bx": "x_coord", "k_by": "y_coord", "k_base_found": "label"})
+    d = has(d, look.coordinates, [("x_coord", "x_coord"), ("y_coord", "y_coord")], "k_taken")
+    d = fetch(d, look.occupancy, [("k_place", "label")], {"k_occ": "occupied"})
+    for flag in ("k_user", "k_employee", "k_pilot", "k_worker", "k_owner", "k_works", "k_manages_it", "k_flies_it"):
+        d = d.withColumn(flag, F.coalesce(c(flag), F.lit(False)))
+    return _bounds(d)
+
+
+def _bounds(d: DataFrame) -> DataFrame:
+    """Exact shortcuts that let flights and loads skip reading a shared counter.
+
+    A flight fits its destination whatever happens first if the drones there now, plus every
+    earlier pending arrival at its largest possible size, plus its own largest size, fit the
+    space. A load fits whatever happens first if the packages aboard now plus every earlier
+    pending load on the drone (and itself) fit the capacity; purchases only lower the load.
+    """
+    op = c("op")
+    joins = (
+        d.where(op == "join_swarm")
+        .groupBy(c("id").alias("j_id"), c("swarm_leader_tag").alias("j_tag")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    d = fetch(d, joins, [("id", "j_id"), ("k_tag", "j_tag")], {"k_joins": "n"})
+    d = d.withColumn("k_size", F.when(op == "fly_drone", 1 + F.coalesce(c("k_followers"), F.lit(0))
+                                      + F.coalesce(c("k_joins"), F.lit(0))))
+    arrival_place = F.when(op == "fly_drone", c("destination")).when(op == "add_drone", c("k_base"))
+    arrival_size = F.when(op == "fly_drone", c("k_size")).when(op == "add_drone", F.lit(1))
+    before = Window.partitionBy("k_arrive").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("k_arrive", arrival_place).withColumn("k_arrive_n", arrival_size)
+    d = d.withColumn("k_earlier", F.when(c("k_arrive").isNotNull(),
+                                         F.coalesce(F.sum("k_arrive_n").over(before), F.lit(0))))
+    fits = (F.coalesce(c("k_occ"), F.lit(0)) + c("k_earlier") + c("k_size")) <= c("k_space")
+    d = d.withColumn("k_fly_fits", (op == "fly_drone") & F.coalesce(fits, F.lit(False)))
+    upto = Window.partitionBy("k_load_drone").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    d = d.withColumn("k_load_drone", F.when(op == "load_drone", F.concat_ws("|", c("id"), c("tag").cast("string"))))
+    loaded = F.sum(F.when(op == "load_drone", F.greatest(c("more_packages"), F.lit(0))).cast("bigint")).over(upto)
+    load_fits = (F.coalesce(c("k_aboard"), F.lit(0)) + loaded) <= c("k_cap")
+    return d.withColumn("k_load_fits", (op == "load_drone") & F.coalesce(load_fits, F.lit(False)))
 
 
 @dataclass
@@ -84,43 +155,62 @@ def when_ok(cond: Column, e: Column) -> Column:
     return F.when(cond, e)
 
 
+def _role_row(df: DataFrame, role: str, license_id: Column | None = None, experience: Column | None = None) -> DataFrame:
+    license_id = null_s() if license_id is None else license_id
+    experience = null_i() if experience is None else experience
+    return df.select("username", F.lit(role).alias("role"), license_id.cast("string").alias("license_id"),
+                     experience.cast("int").alias("experience"))
+
+
+def _user_row(df: DataFrame) -> DataFrame:
+    return df.select("username", "first_name", "last_name", "address", "birthdate")
+
+
+def _has(col: str) -> Column:
+    return c(col).isNotNull()
+
+
+def _n(col: str) -> Column:
+    return F.coalesce(c(col), F.lit(0))
+
+
+def _busy_elsewhere(prefix: str) -> Column:
+    """The person has a row of this kind (managing or flying) for a service other than the command's."""
+    return (_n(f"k_{prefix}_n") - F.when(c(f"k_{prefix}_it"), 1).otherwise(0)) > 0
+
+
+def _out_fuel() -> Column:
+    return fuel_between(c("k_hover"), c("destination"), c("k_hx"), c("k_hy"), c("k_px"), c("k_py"))
+
+
+def _back_fuel() -> Column:
+    return fuel_between(c("destination"), c("k_base"), c("k_px"), c("k_py"), c("k_bx"), c("k_by"))
+
+
 class Command:
     name: str = ""
     changes: tuple[str, ...] = ()
-    # True when the resources depend on the command's arguments alone, not on the state.
-    static: bool = False
 
-    def resources(self, cmds: DataFrame, look: Lookups, pending: DataFrame) -> DataFrame:
+    def entries(self) -> list[Column]:
+        """Resource entries over the context columns (NULL entries are dropped)."""
         raise NotImplementedError
 
-    def judge(self, cmds: DataFrame, look: Lookups) -> DataFrame:
+    def guards(self) -> list[tuple[Column, str]]:
+        """(condition that must hold, reason if it does not), in the order they are checked."""
         raise NotImplementedError
 
     def effects(self, ok: DataFrame, look: Lookups, out: Effects) -> None:
         raise NotImplementedError
 
 
-def _user_row(df: DataFrame) -> DataFrame:
-    return df.select("username", "first_name", "last_name", "address", "birthdate")
-
-
-def _role_row(df: DataFrame, role: str, license_id: Column | None = None, experience: Column | None = None) -> DataFrame:
-    license_id = null_s() if license_id is None else license_id
-    experience = null_i() if experience is None else experience
-    return df.select("username", F.lit(role).alias("role"), license_id.cast("string").alias("license_id"),
-                     experience.cast("int").alias("experience"))
-
-
 class AddOwner(Command):
     name, changes = "add_owner", ("users", "staff_roles")
-    static = True
 
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [entry(res("user", "username"), "w"), entry(res("owner", "username"), "w")])
+    def entries(self):
+        return [entry(res("user", "username"), "w"), entry(res("owner", "username"), "w")]
 
-    def judge(self, cmds, look):
-        d = has(cmds, look.users, [("username", "username")], "user_exists")
-        return judged(d, reason_chain([(~c("user_exists"), "username_exists")]))
+    def guards(self):
+        return [(~c("k_user"), "username_exists")]
 
     def effects(self, ok, look, out):
         out.insert("users", _user_row(ok))
@@ -129,16 +219,13 @@ class AddOwner(Command):
 
 class AddEmployee(Command):
     name, changes = "add_employee", ("users", "employees")
-    static = True
 
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [entry(res("user", "username"), "w"), entry(res("employee", "username"), "w"),
-                                      entry(res("tax", "tax_id"), "w")])
+    def entries(self):
+        return [entry(res("user", "username"), "w"), entry(res("employee", "username"), "w"),
+                entry(res("tax", "tax_id"), "w")]
 
-    def judge(self, cmds, look):
-        d = has(cmds, look.users, [("username", "username")], "user_exists")
-        d = has(d, look.tax_ids, [("tax_id", "tax_id")], "tax_used")
-        return judged(d, reason_chain([(~c("user_exists"), "username_exists"), (~c("tax_used"), "tax_id_in_use")]))
+    def guards(self):
+        return [(~c("k_user"), "username_exists"), (~c("k_tax_used"), "tax_id_in_use")]
 
     def effects(self, ok, look, out):
         out.insert("users", _user_row(ok))
@@ -146,28 +233,16 @@ class AddEmployee(Command):
                                           "salary"))
 
 
-def _role_flags(df: DataFrame, look: Lookups, user_col: str = "username") -> DataFrame:
-    df = has(df, look.employees, [(user_col, "username")], "is_employee")
-    for role in ("pilot", "worker", "owner"):
-        df = has(df, look.role(role), [(user_col, "username")], f"is_{role}")
-    return df
-
-
 class AddPilotRole(Command):
     name, changes = "add_pilot_role", ("staff_roles",)
-    static = True
 
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [entry(res("employee", "username"), "r"), entry(res("pilot", "username"), "w"),
-                                      entry(res("worker", "username"), "r"), entry(res("license", "license_id"), "w")])
+    def entries(self):
+        return [entry(res("employee", "username"), "r"), entry(res("pilot", "username"), "w"),
+                entry(res("worker", "username"), "r"), entry(res("license", "license_id"), "w")]
 
-    def judge(self, cmds, look):
-        d = _role_flags(cmds, look)
-        d = has(d, look.pilot_licenses, [("license_id", "license_id")], "license_used")
-        return judged(d, reason_chain([
-            (c("is_employee"), "not_an_employee"), (~c("is_pilot"), "already_pilot"),
-            (~c("is_worker"), "is_worker"), (~c("license_used"), "license_in_use"),
-        ]))
+    def guards(self):
+        return [(c("k_employee"), "not_an_employee"), (~c("k_pilot"), "already_pilot"),
+                (~c("k_worker"), "is_worker"), (~c("k_license_used"), "license_in_use")]
 
     def effects(self, ok, look, out):
         out.insert("staff_roles", _role_row(ok, "pilot", c("license_id"), c("pilot_experience")))
@@ -175,17 +250,13 @@ class AddPilotRole(Command):
 
 class AddWorkerRole(Command):
     name, changes = "add_worker_role", ("staff_roles",)
-    static = True
 
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [entry(res("employee", "username"), "r"), entry(res("worker", "username"), "w"),
-                                      entry(res("pilot", "username"), "r")])
+    def entries(self):
+        return [entry(res("employee", "username"), "r"), entry(res("worker", "username"), "w"),
+                entry(res("pilot", "username"), "r")]
 
-    def judge(self, cmds, look):
-        d = _role_flags(cmds, look)
-        return judged(d, reason_chain([
-            (c("is_employee"), "not_an_employee"), (~c("is_worker"), "already_worker"), (~c("is_pilot"), "is_pilot"),
-        ]))
+    def guards(self):
+        return [(c("k_employee"), "not_an_employee"), (~c("k_worker"), "already_worker"), (~c("k_pilot"), "is_pilot")]
 
     def effects(self, ok, look, out):
         out.insert("staff_roles", _role_row(ok, "worker"))
@@ -193,14 +264,12 @@ class AddWorkerRole(Command):
 
 class AddIngredient(Command):
     name, changes = "add_ingredient", ("ingredients",)
-    static = True
 
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [entry(res("ingredient", "barcode"), "w")])
+    def entries(self):
+        return [entry(res("ingredient", "barcode"), "w")]
 
-    def judge(self, cmds, look):
-        d = has(cmds, look.ingredients, [("barcode", "barcode")], "exists")
-        return judged(d, reason_chain([(~c("exists"), "barcode_exists")]))
+    def guards(self):
+        return [(~c("k_ingredient"), "barcode_exists")]
 
     def effects(self, ok, look, out):
         out.insert("ingredients", ok.select("barcode", "iname", "weight"))
@@ -209,46 +278,32 @@ class AddIngredient(Command):
 class AddDrone(Command):
     name, changes = "add_drone", ("drones",)
 
-    def resources(self, cmds, look, pending):
-        d = fetch(cmds, look.services, [("id", "id")], {"x_base": "home_base"})
-        return explode_entries(d, [
-            entry(res("drone", "id", "tag"), "w"), entry(res("service", "id"), "r"),
-            entry(res("pilot", "flown_by"), "r"), entry(res("work", "flown_by"), "r"),
-            entry(res("flies", "flown_by"), "a"), entry(res("occupancy", "x_base"), "a"),
-        ])
-
-    def judge(self, cmds, look):
-        d = has(cmds, look.drones, [("id", "id"), ("tag", "tag")], "exists")
-        d = fetch(d, look.services.withColumn("svc", F.lit(True)), [("id", "id")], {"x_base": "home_base", "svc": "svc"})
-        d = has(d, look.role("pilot"), [("flown_by", "username")], "is_pilot")
-        d = has(d, look.work_pairs, [("flown_by", "username"), ("id", "id")], "works")
-        return judged(d, reason_chain([
-            (~c("exists"), "drone_exists"), (c("svc"), "no_service"),
-            (c("is_pilot") & c("works"), "pilot_not_employed_by_service"),
-        ]), x_home_base=c("x_base"))
+    def entries(self):
+        return [entry(res("drone", "id", "tag"), "w"), entry(res("service", "id"), "r"),
+                entry(res("pilot", "flown_by"), "r"), entry(res("work", "flown_by"), "r"),
+                entry(res("flies", "flown_by"), "a"), entry(res("occupancy", "k_base"), "a")]
+
+    def guards(self):
+        return [(~_has("k_drone"), "drone_exists"), (_has("k_svc"), "no_service"),
+                (c("k_pilot") & c("k_works"), "pilot_not_employed_by_service")]
 
     def effects(self, ok, look, out):
         out.insert("drones", ok.select("id", "tag", "fuel", "capacity", "sales", "flown_by",
                                        null_s().alias("swarm_id"), null_i().alias("swarm_tag"),
-                                       c("x_home_base").alias("hover")))
+                                       c("k_base").alias("hover")))
 
 
 class AddRestaurant(Command):
     name, changes = "add_restaurant", ("restaurants",)
 
-    def resources(self, cmds, look, pending):
-        d = has(cmds, look.restaurants, [("long_name", "long_name")], "exists")
-        ok = ~c("exists")
-        return explode_entries(d, [when_ok(ok, entry(res("restaurant", "long_name"), "w")),
-                                   when_ok(ok, entry(res("location", "location"), "r"))])
+    def entries(self):
+        new = ~_has("k_restaurant")
+        return [when_ok(new, entry(res("restaurant", "long_name"), "w")),
+                when_ok(new, entry(res("location", "location"), "r"))]
 
-    def judge(self, cmds, look):
-        d = has(cmds, look.restaurants, [("long_name", "long_name")], "exists")
-        d = has(d, look.locations, [("location", "label")], "located")
-        return judged(d, reason_chain([
-            (~c("exists"), "restaurant_exists"), (c("located"), "no_location"),
-            (c("rating").between(1, 5), "bad_rating"),
-        ]))
+    def guards(self):
+        return [(~_has("k_restaurant"), "restaurant_exists"), (_has("k_place_found"), "no_location"),
+                (c("rating").between(1, 5), "bad_rating")]
 
     def effects(self, ok, look, out):
         out.insert("restaurants", ok.select("long_name", "rating", "spent", "location", null_s().alias("funded_by")))
@@ -257,26 +312,19 @@ class AddRestaurant(Command):
 class AddService(Command):
     name, changes = "add_service", ("delivery_services",)
 
-    def resources(self, cmds, look, pending):
-        d = has(cmds, look.services, [("id", "id")], "exists")
-        ok = ~c("exists")
-        return explode_entries(d, [
-            when_ok(ok, entry(res("service", "id"), "w")), when_ok(ok, entry(res("location", "home_base"), "r")),
-            when_ok(ok, entry(res("worker", "manager"), "r")), when_ok(ok, entry(res("manages", "manager"), "w")),
-            when_ok(ok, entry(res("service_manager", "id"), "w")),
+    def entries(self):
+        new = ~_has("k_svc")
+        return [when_ok(new, e) for e in (
+            entry(res("service", "id"), "w"), entry(res("location", "home_base"), "r"),
+            entry(res("worker", "manager"), "r"), entry(res("manages", "manager"), "w"),
+            entry(res("service_manager", "id"), "w"),
             # Drones commissioned later for this service arrive at its base.
-            when_ok(ok, entry(res("occupancy", "home_base"), "a")),
-        ])
-
-    def judge(self, cmds, look):
-        d = has(cmds, look.services, [("id", "id")], "exists")
-        d = has(d, look.locations, [("home_base", "label")], "based")
-        d = has(d, look.role("worker"), [("manager", "username")], "is_worker")
-        d = has(d, look.managed, [("manager", "username")], "manages")
-        return judged(d, reason_chain([
-            (~c("exists"), "service_exists"), (c("based"), "no_location"),
-            (c("is_worker") & ~c("manages"), "manager_not_eligible"),
-        ]))
+            entry(res("occupancy", "home_base"), "a"),
+        )]
+
+    def guards(self):
+        return [(~_has("k_svc"), "service_exists"), (_has("k_place_found"), "no_location"),
+                (c("k_worker") & (_n("k_manages_n") == 0), "manager_not_eligible")]
 
     def effects(self, ok, look, out):
         out.insert("delivery_services", ok.select("id", "long_name", "home_base", "manager"))
@@ -285,17 +333,13 @@ class AddService(Command):
 class AddLocation(Command):
     name, changes = "add_location", ("locations",)
 
-    def resources(self, cmds, look, pending):
-        d = has(cmds, look.locations, [("label", "label")], "exists")
-        d = has(d, look.coordinates, [("x_coord", "x_coord"), ("y_coord", "y_coord")], "taken")
-        ok = ~c("exists") & ~c("taken")
-        return explode_entries(d, [when_ok(ok, entry(res("location", "label"), "w")),
-                                   when_ok(ok, entry(res("point", "x_coord", "y_coord"), "w"))])
+    def entries(self):
+        new = ~_has("k_place_found") & ~c("k_taken")
+        return [when_ok(new, entry(res("location", "label"), "w")),
+                when_ok(new, entry(res("point", "x_coord", "y_coord"), "w"))]
 
-    def judge(self, cmds, look):
-        d = has(cmds, look.locations, [("label", "label")], "exists")
-        d = has(d, look.coordinates, [("x_coord", "x_coord"), ("y_coord", "y_coord")], "taken")
-        return judged(d, reason_chain([(~c("exists"), "location_exists"), (~c("taken"), "coordinates_in_use")]))
+    def guards(self):
+        return [(~_has("k_place_found"), "location_exists"), (~c("k_taken"), "coordinates_in_use")]
 
     def effects(self, ok, look, out):
         out.insert("locations", ok.select("label", "x_coord", "y_coord", "space"))
@@ -303,53 +347,30 @@ class AddLocation(Command):
 
 class StartFunding(Command):
     name, changes = "start_funding", ("restaurants",)
-    static = True
 
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [entry(res("owner", "owner"), "r"), entry(res("restaurant", "long_name"), "r"),
-                                      entry(res("funder", "long_name"), "w")])
+    def entries(self):
+        return [entry(res("owner", "owner"), "r"), entry(res("restaurant", "long_name"), "r"),
+                entry(res("funder", "long_name"), "w")]
 
-    def judge(self, cmds, look):
-        d = has(cmds, look.role("owner"), [("owner", "username")], "is_owner")
-        d = has(d, look.restaurants, [("long_name", "long_name")], "exists")
-        return judged(d, reason_chain([(c("is_owner"), "not_an_owner"), (c("exists"), "no_restaurant")]))
+    def guards(self):
+        return [(c("k_owner"), "not_an_owner"), (_has("k_restaurant"), "no_restaurant")]
 
     def effects(self, ok, look, out):
         out.restaurants.append(ok.select("long_name", F.lit(0).cast("bigint").alias("spent_delta"),
                                          F.lit(True).alias("funder_set"), c("owner").alias("funder")))
 
 
-def _other_service(df: DataFrame, lookup: DataFrame, name: str) -> DataFrame:
-    """Add boolean ``name``: the command's username has a ``lookup`` row for a service other than its id."""
-    counts = lookup.groupBy("username").agg(F.count(F.lit(1)).alias("n"))
-    df = fetch(df, counts, [("username", "username")], {f"{name}_n": "n"})
-    df = has(df, lookup, [("username", "username"), ("id", "id")], f"{name}_same")
-    return df.withColumn(
-        name, (F.coalesce(c(f"{name}_n"), F.lit(0)) - F.when(c(f"{name}_same"), 1).otherwise(0)) > 0
-    )
-
-
 class HireEmployee(Command):
     name, changes = "hire_employee", ("work_for",)
-    static = True
-
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [
-            entry(res("work", "username"), "w"), entry(res("employee", "username"), "r"),
-            entry(res("service", "id"), "r"), entry(res("manages", "username"), "r"),
-            entry(res("flies", "username"), "r"),
-        ])
-
-    def judge(self, cmds, look):
-        d = has(cmds, look.work_pairs, [("username", "username"), ("id", "id")], "is_hired")
-        d = has(d, look.employees, [("username", "username")], "is_employee")
-        d = has(d, look.services, [("id", "id")], "svc")
-        d = _other_service(d, look.managed, "manages_other")
-        d = _other_service(d, look.flown, "flies_other")
-        return judged(d, reason_chain([
-            (~c("is_hired"), "already_hired"), (c("is_employee"), "not_an_employee"), (c("svc"), "no_service"),
-            (~c("manages_other") & ~c("flies_other"), "busy_with_other_service"),
-        ]))
+
+    def entries(self):
+        return [entry(res("work", "username"), "w"), entry(res("employee", "username"), "r"),
+                entry(res("service", "id"), "r"), entry(res("manages", "username"), "r"),
+                entry(res("flies", "username"), "r")]
+
+    def guards(self):
+        return [(~c("k_works"), "already_hired"), (c("k_employee"), "not_an_employee"), (_has("k_svc"), "no_service"),
+                (~_busy_elsewhere("manages") & ~_busy_elsewhere("flies"), "busy_with_other_service")]
 
     def effects(self, ok, look, out):
         out.insert("work_for", ok.select("username", "id"))
@@ -357,19 +378,13 @@ class HireEmployee(Command):
 
 class FireEmployee(Command):
     name, changes = "fire_employee", ("work_for",)
-    static = True
 
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [entry(res("work", "username"), "w"), entry(res("service_manager", "id"), "r"),
-                                      entry(res("flies", "username"), "r")])
+    def entries(self):
+        return [entry(res("work", "username"), "w"), entry(res("service_manager", "id"), "r"),
+                entry(res("flies", "username"), "r")]
 
-    def judge(self, cmds, look):
-        d = has(cmds, look.work_pairs, [("username", "username"), ("id", "id")], "is_hired")
-        d = has(d, look.managed, [("username", "username"), ("id", "id")], "manages_it")
-        d = has(d, look.flown, [("username", "username")], "flies")
-        return judged(d, reason_chain([
-            (c("is_hired"), "not_hired"), (~c("manages_it"), "is_manager"), (~c("flies"), "is_flying"),
-        ]))
+    def guards(self):
+        return [(c("k_works"), "not_hired"), (~c("k_manages_it"), "is_manager"), (_n("k_flies_n") == 0, "is_flying")]
 
     def effects(self, ok, look, out):
         out.delete("work_for", ("username", "id"), ok)
@@ -378,52 +393,33 @@ class FireEmployee(Command):
 class ManageService(Command):
     name, changes = "manage_service", ("delivery_services", "staff_roles")
 
-    def resources(self, cmds, look, pending):
-        d = fetch(cmds, look.services, [("id", "id")], {"x_old": "manager"})
-        return explode_entries(d, [
-            entry(res("work", "username"), "r"), entry(res("flies", "username"), "r"),
-            entry(res("manages", "username"), "w"), entry(res("service_manager", "id"), "w"),
-            entry(res("manages", "x_old"), "w"), entry(res("worker", "username"), "w"),
-        ])
-
-    def judge(self, cmds, look):
-        d = has(cmds, look.work_pairs, [("username", "username"), ("id", "id")], "works")
-        d = fetch(d, look.employer_counts, [("username", "username")], {"employers": "employers"})
-        d = has(d, look.flown, [("username", "username")], "flies")
-        d = _other_service(d, look.managed, "manages_other")
-        d = has(d, look.role("worker"), [("username", "username")], "is_worker")
-        return judged(d, reason_chain([
-            (c("works") & (c("employers") == 1), "not_only_employer"), (~c("flies"), "is_flying"),
-            (~c("manages_other"), "manages_other_service"),
-        ]), x_flag=c("is_worker"))
+    def entries(self):
+        return [entry(res("work", "username"), "r"), entry(res("flies", "username"), "r"),
+                entry(res("manages", "username"), "w"), entry(res("service_manager", "id"), "w"),
+                entry(res("manages", "k_manager"), "w"), entry(res("worker", "username"), "w")]
+
+    def guards(self):
+        return [(c("k_works") & (c("k_employers") == 1), "not_only_employer"), (_n("k_flies_n") == 0, "is_flying"),
+                (~_busy_elsewhere("manages"), "manages_other_service")]
 
     def effects(self, ok, look, out):
         out.services.append(ok.select("id", c("username").alias("manager")))
-        out.insert("staff_roles", _role_row(ok.where(~c("x_flag")), "worker"))
+        out.insert("staff_roles", _role_row(ok.where(~c("k_worker")), "worker"))
 
 
 class TakeoverDrone(Command):
     name, changes = "takeover_drone", ("drones",)
 
-    def resources(self, cmds, look, pending):
-        d = fetch(cmds, look.drones, [("id", "id"), ("tag", "tag")], {"x_old": "flown_by"})
-        return explode_entries(d, [
-            entry(res("work", "username"), "r"), entry(res("drone", "id", "tag"), "r"),
-            entry(res("swarm", "id", "tag"), "r"), entry(res("manages", "username"), "r"),
-            entry(res("pilot", "username"), "r"), entry(res("drone_pilot", "id", "tag"), "w"),
-            entry(res("flies", "username"), "a"), entry(res("flies", "x_old"), "a"),
-        ])
-
-    def judge(self, cmds, look):
-        d = has(cmds, look.work_pairs, [("username", "username"), ("id", "id")], "works")
-        d = fetch(d, look.drones.withColumn("found", F.lit(True)), [("id", "id"), ("tag", "tag")],
-                  {"found": "found", "x_swarm": "swarm_id"})
-        d = has(d, look.managed, [("username", "username")], "manages")
-        d = has(d, look.role("pilot"), [("username", "username")], "is_pilot")
-        return judged(d, reason_chain([
-            (c("works"), "not_employed_by_service"), (c("found"), "no_drone"), (c("x_swarm").isNull(), "is_follower"),
-            (~c("manages"), "is_manager"), (c("is_pilot"), "not_a_pilot"),
-        ]))
+    def entries(self):
+        return [entry(res("work", "username"), "r"), entry(res("drone", "id", "tag"), "r"),
+                entry(res("swarm", "id", "tag"), "r"), entry(res("manages", "username"), "r"),
+                entry(res("pilot", "username"), "r"), entry(res("drone_pilot", "id", "tag"), "w"),
+                entry(res("flies", "username"), "a"), entry(res("flies", "k_dpilot"), "a")]
+
+    def guards(self):
+        return [(c("k_works"), "not_employed_by_service"), (_has("k_drone"), "no_drone"),
+                (c("k_sid").isNull(), "is_follower"), (_n("k_manages_n") == 0, "is_manager"),
+                (c("k_pilot"), "not_a_pilot")]
 
     def effects(self, ok, look, out):
         out.drones.append(drone_change(ok, c("id"), c("tag"), pilot=c("username")))
@@ -432,26 +428,16 @@ class TakeoverDrone(Command):
 class JoinSwarm(Command):
     name, changes = "join_swarm", ("drones",)
 
-    def resources(self, cmds, look, pending):
-        d = fetch(cmds, look.drones, [("id", "id"), ("tag", "tag")], {"x_old": "flown_by"})
-        return explode_entries(d, [
-            entry(res("drone", "id", "tag"), "r"), entry(res("drone", "id", "swarm_leader_tag"), "r"),
-            entry(res("drone_pilot", "id", "tag"), "w"), entry(res("drone_pilot", "id", "swarm_leader_tag"), "r"),
-            entry(res("followers", "id", "tag"), "r"), entry(res("swarm", "id", "tag"), "w"),
-            entry(res("followers", "id", "swarm_leader_tag"), "w"), entry(res("flies", "x_old"), "a"),
-        ])
-
-    def judge(self, cmds, look):
-        d = fetch(cmds, look.drones.withColumn("found", F.lit(True)), [("id", "id"), ("tag", "tag")],
-                  {"j_found": "found", "j_pilot": "flown_by", "j_hover": "hover"})
-        d = fetch(d, look.drones.withColumn("found", F.lit(True)), [("id", "id"), ("swarm_leader_tag", "tag")],
-                  {"l_found": "found", "l_pilot": "flown_by", "l_hover": "hover"})
-        d = has(d, look.followers, [("id", "l_id"), ("tag", "l_tag")], "leads")
-        return judged(d, reason_chain([
-            (c("j_found") & c("l_found") & (c("tag") != c("swarm_leader_tag")), "drones_missing_or_same"),
-            (c("j_pilot").isNotNull() & c("l_pilot").isNotNull(), "not_piloted"),
-            (~c("leads"), "joiner_leads_swarm"), (c("j_hover") == c("l_hover"), "not_together"),
-        ]))
+    def entries(self):
+        return [entry(res("drone", "id", "tag"), "r"), entry(res("drone", "id", "swarm_leader_tag"), "r"),
+                entry(res("drone_pilot", "id", "tag"), "w"), entry(res("drone_pilot", "id", "swarm_leader_tag"), "r"),
+                entry(res("followers", "id", "tag"), "r"), entry(res("swarm", "id", "tag"), "w"),
+                entry(res("followers", "id", "swarm_leader_tag"), "w"), entry(res("flies", "k_dpilot"), "a")]
+
+    def guards(self):
+        return [(_has("k_drone") & _has("k_leader") & (c("tag") != c("swarm_leader_tag")), "drones_missing_or_same"),
+                (_has("k_dpilot") & _has("k_lpilot"), "not_piloted"), (_n("k_followers") == 0, "joiner_leads_swarm"),
+                (c("k_hover") == c("k_lhover"), "not_together")]
 
     def effects(self, ok, look, out):
         out.drones.append(drone_change(ok, c("id"), c("tag"), pilot=null_s(), swarm=(c("id"), c("swarm_leader_tag"))))
@@ -460,58 +446,35 @@ class JoinSwarm(Command):
 class LeaveSwarm(Command):
     name, changes = "leave_swarm", ("drones",)
 
-    def resources(self, cmds, look, pending):
-        d = fetch(cmds, look.drones, [("id", "id"), ("swarm_tag", "tag")],
-                  {"x_old": "flown_by", "x_lid": "swarm_id", "x_ltag": "swarm_tag"})
-        d = fetch(d, look.drones, [("x_lid", "id"), ("x_ltag", "tag")], {"x_lpilot": "flown_by"})
-        return explode_entries(d, [
-            entry(res("drone", "id", "swarm_tag"), "r"), entry(res("swarm", "id", "swarm_tag"), "w"),
-            entry(res("drone_pilot", "id", "swarm_tag"), "w"), entry(res("followers", "x_lid", "x_ltag"), "w"),
-            entry(res("drone_pilot", "x_lid", "x_ltag"), "r"), entry(res("flies", "x_lpilot"), "a"),
-            entry(res("flies", "x_old"), "a"),
-        ])
-
-    def judge(self, cmds, look):
-        d = fetch(cmds, look.drones.withColumn("found", F.lit(True)), [("id", "id"), ("swarm_tag", "tag")],
-                  {"found": "found", "x_lid": "swarm_id", "x_ltag": "swarm_tag"})
-        d = fetch(d, look.drones, [("x_lid", "id"), ("x_ltag", "tag")], {"x_lpilot": "flown_by"})
-        return judged(d, reason_chain([(c("found"), "no_drone"), (c("x_lid").isNotNull(), "not_a_follower")]),
-                      x_pilot=c("x_lpilot"))
+    def entries(self):
+        return [entry(res("drone", "id", "swarm_tag"), "r"), entry(res("swarm", "id", "swarm_tag"), "w"),
+                entry(res("drone_pilot", "id", "swarm_tag"), "w"), entry(res("followers", "k_sid", "k_stag"), "w"),
+                entry(res("drone_pilot", "k_sid", "k_stag"), "r"), entry(res("flies", "k_followed_pilot"), "a"),
+                entry(res("flies", "k_dpilot"), "a")]
+
+    def guards(self):
+        return [(_has("k_drone"), "no_drone"), (_has("k_sid"), "not_a_follower")]
 
     def effects(self, ok, look, out):
-        out.drones.append(drone_change(ok, c("id"), c("swarm_tag"), pilot=c("x_pilot"), swarm=(null_s(), null_i())))
+        out.drones.append(drone_change(ok, c("id"), c("swarm_tag"), pilot=c("k_followed_pilot"),
+                                       swarm=(null_s(), null_i())))
 
 
 class LoadDrone(Command):
     name, changes = "load_drone", ("payload",)
 
-    def resources(self, cmds, look, pending):
-        d = fetch(cmds, look.drones, [("id", "id"), ("tag", "tag")], {"x_cap": "capacity"})
-        d = fetch(d, look.aboard, [("id", "id"), ("tag", "tag")], {"x_aboard": "aboard"})
-        upto = Window.partitionBy("id", "tag").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-        more = F.sum(F.greatest(c("more_packages"), F.lit(0)).cast("bigint")).over(upto)
-        # Loads that fit even if every earlier pending load on the drone succeeds need not read
-        # the packages aboard: purchases only lower it.
-        fits = (F.coalesce(c("x_aboard"), F.lit(0)) + more) <= c("x_cap")
-        d = d.withColumn("x_fits", F.coalesce(fits, F.lit(False)))
-        return explode_entries(d, [
-            entry(res("drone", "id", "tag"), "r"), entry(res("service", "id"), "r"),
-            entry(res("ingredient", "barcode"), "r"), when_ok(~c("x_fits"), entry(res("aboard", "id", "tag"), "r")),
-            entry(res("aboard", "id", "tag"), "a"), entry(res("payload", "id", "tag", "barcode"), "w"),
-            entry(res("carried", "barcode"), "a"),
-        ])
-
-    def judge(self, cmds, look):
-        d = fetch(cmds, look.drones.withColumn("found", F.lit(True)), [("id", "id"), ("tag", "tag")],
-                  {"found": "found", "x_hover": "hover", "x_cap": "capacity"})
-        d = has(d, look.ingredients, [("barcode", "barcode")], "ingredient")
-        d = fetch(d, look.services, [("id", "id")], {"x_base": "home_base"})
-        d = fetch(d, look.aboard, [("id", "id"), ("tag", "tag")], {"x_aboard": "aboard"})
-        total = F.coalesce(c("x_aboard"), F.lit(0)).cast("bigint") + c("more_packages")
-        return judged(d, reason_chain([
-            (c("found"), "no_drone"), (c("ingredient"), "no_ingredient"), (c("x_hover") == c("x_base"), "not_at_home_base"),
-            (c("more_packages") > 0, "bad_amount"), (total <= c("x_cap"), "over_capacity"),
-        ]))
+    def entries(self):
+        return [entry(res("drone", "id", "tag"), "r"), entry(res("service", "id"), "r"),
+                entry(res("ingredient", "barcode"), "r"),
+                when_ok(~c("k_load_fits"), entry(res("aboard", "id", "tag"), "r")),
+                entry(res("aboard", "id", "tag"), "a"), entry(res("payload", "id", "tag", "barcode"), "w"),
+                entry(res("carried", "barcode"), "a")]
+
+    def guards(self):
+        total = _n("k_aboard").cast("bigint") + c("more_packages")
+        return [(_has("k_drone"), "no_drone"), (c("k_ingredient"), "no_ingredient"),
+                (c("k_hover") == c("k_base"), "not_at_home_base"), (c("more_packages") > 0, "bad_amount"),
+                (total <= c("k_cap"), "over_capacity")]
 
     def effects(self, ok, look, out):
         out.payload.append(ok.select("id", "tag", "barcode", c("more_packages").cast("bigint").alias("qty_delta"),
@@ -520,144 +483,84 @@ class LoadDrone(Command):
 
 class RefuelDrone(Command):
     name, changes = "refuel_drone", ("drones",)
-    static = True
 
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [entry(res("drone", "id", "tag"), "r"), entry(res("service", "id"), "r"),
-                                      entry(res("fuel", "id", "tag"), "a")])
+    def entries(self):
+        return [entry(res("drone", "id", "tag"), "r"), entry(res("service", "id"), "r"),
+                entry(res("fuel", "id", "tag"), "a")]
 
-    def judge(self, cmds, look):
-        d = fetch(cmds, look.drones.withColumn("found", F.lit(True)), [("id", "id"), ("tag", "tag")],
-                  {"found": "found", "x_hover": "hover"})
-        d = fetch(d, look.services, [("id", "id")], {"x_base": "home_base"})
-        return judged(d, reason_chain([(c("found"), "no_drone"), (c("x_hover") == c("x_base"), "not_at_home_base")]))
+    def guards(self):
+        return [(_has("k_drone"), "no_drone"), (c("k_hover") == c("k_base"), "not_at_home_base")]
 
     def effects(self, ok, look, out):
         out.drones.append(drone_change(ok, c("id"), c("tag"), fuel=c("more_fuel")))
 
 
-def _members(cmds: DataFrame, look: Lookups) -> DataFrame:
-    """(seq, m_id, m_tag, m_hover) for every follower of each command's drone."""
-    return cmds.join(look.followers, (c("id") == c("l_id")) & (c("tag") == c("l_tag"))).select(
-        "seq", c("f_id").alias("m_id"), c("f_tag").alias("m_tag"), c("f_hover").alias("m_hover")
-    )
-
-
-def _coords(df: DataFrame, look: Lookups, label: str, prefix: str) -> DataFrame:
-    return fetch(df, look.locations, [(label, "label")], {prefix + "x": "x_coord", prefix + "y": "y_coord",
-                                                          prefix + "space": "space", prefix + "found": "label"})
-
-
 class FlyDrone(Command):
     name, changes = "fly_drone", ("drones",)
 
-    def resources(self, cmds, look, pending):
-        d = fetch(cmds, look.drones, [("id", "id"), ("tag", "tag")], {"x_hover": "hover"})
-        d = fetch(d, look.services, [("id", "id")], {"x_base": "home_base"})
-        d = fetch(d, look.follower_counts, [("id", "l_id"), ("tag", "l_tag")], {"x_followers": "followers"})
-        joins = (
-            pending.where(c("op") == "join_swarm")
-            .groupBy(c("id").alias("j_id"), c("swarm_leader_tag").alias("j_tag")).agg(F.count(F.lit(1)).alias("n"))
-        )
-        d = fetch(d, joins, [("id", "j_id"), ("tag", "j_tag")], {"x_joins": "n"})
-        d = d.withColumn("x_size", 1 + F.coalesce(c("x_followers"), F.lit(0)) + F.coalesce(c("x_joins"), F.lit(0)))
-        # Arrivals that could precede each flight at its destination: earlier pending flights there
-        # (at their largest possible swarm size) and drones commissioned at that base.
-        new_drones = fetch(pending.where(c("op") == "add_drone"), look.services, [("id", "id")], {"x_base": "home_base"})
-        arrivals = d.select(c("destination").alias("label"), "seq", c("x_size").alias("n")).unionByName(
-            new_drones.select(c("x_base").alias("label"), "seq", F.lit(1).alias("n"))
-        )
-        before = Window.partitionBy("label").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-        arrivals = arrivals.withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0)))
-        d = fetch(d, arrivals, [("seq", "seq")], {"x_earlier": "earlier"})
-        d = fetch(d, look.occupancy, [("destination", "label")], {"x_occ": "occupied"})
-        d = fetch(d, look.locations, [("destination", "label")], {"x_space": "space"})
-        fits = (F.coalesce(c("x_occ"), F.lit(0)) + c("x_earlier") + c("x_size")) <= c("x_space")
-        d = d.withColumn("x_fits", F.coalesce(fits, F.lit(False)))
-        own = explode_entries(d, [
-            entry(res("drone", "id", "tag"), "w"), entry(res("drone_pilot", "id", "tag"), "r"),
-            entry(res("fuel", "id", "tag"), "r"), entry(res("fuel", "id", "tag"), "a"),
-            entry(res("followers", "id", "tag"), "r"), entry(res("location", "destination"), "r"),
-            entry(res("location", "x_hover"), "r"), entry(res("service", "id"), "r"),
-            entry(res("location", "x_base"), "r"),
-            when_ok(~c("x_fits"), entry(res("occupancy", "destination"), "r")),
-            entry(res("occupancy", "destination"), "a"), entry(res("occupancy", "x_hover"), "a"),
-        ])
-        members = explode_entries(_members(cmds, look), [
-            entry(res("drone", "m_id", "m_tag"), "w"), entry(res("fuel", "m_id", "m_tag"), "r"),
-            entry(res("fuel", "m_id", "m_tag"), "a"), entry(res("occupancy", "m_hover"), "a"),
-        ])
-        return own.unionByName(members)
-
-    def judge(self, cmds, look):
-        d = fetch(cmds, look.drones.withColumn("found", F.lit(True)), [("id", "id"), ("tag", "tag")],
-                  {"found": "found", "x_hover": "hover", "x_fuel": "fuel", "x_pilot": "flown_by"})
-        d = fetch(d, look.services, [("id", "id")], {"x_base": "home_base"})
-        d = _coords(d, look, "x_hover", "a_")
-        d = _coords(d, look, "destination", "b_")
-        d = _coords(d, look, "x_base", "h_")
-        d = fetch(d, look.follower_counts, [("id", "l_id"), ("tag", "l_tag")],
-                  {"x_followers": "followers", "x_min_fuel": "min_follower_fuel"})
-        d = fetch(d, look.occupancy, [("destination", "label")], {"x_occ": "occupied"})
-        out = fuel_between(c("x_hover"), c("destination"), c("a_x"), c("a_y"), c("b_x"), c("b_y"))
-        back = fuel_between(c("destination"), c("x_base"), c("b_x"), c("b_y"), c("h_x"), c("h_y"))
-        need = out.cast("bigint") + back
-        lowest = F.least(c("x_fuel"), F.coalesce(c("x_min_fuel"), c("x_fuel")))
-        size = 1 + F.coalesce(c("x_followers"), F.lit(0))
-        return judged(d, reason_chain([
-            (c("found") & c("x_pilot").isNotNull(), "not_piloted"), (c("b_found").isNotNull(), "no_destination"),
-            (c("destination") != c("x_hover"), "already_there"), (lowest >= need, "not_enough_fuel"),
-            (F.coalesce(c("x_occ"), F.lit(0)) + size <= c("b_space"), "no_space"),
-        ]), x_amount=out)
+    def entries(self):
+        return [entry(res("drone", "id", "tag"), "w"), entry(res("drone_pilot", "id", "tag"), "r"),
+                entry(res("fuel", "id", "tag"), "r"), entry(res("fuel", "id", "tag"), "a"),
+                entry(res("followers", "id", "tag"), "r"), entry(res("location", "destination"), "r"),
+                entry(res("location", "k_hover"), "r"), entry(res("service", "id"), "r"),
+                entry(res("location", "k_base"), "r"),
+                when_ok(~c("k_fly_fits"), entry(res("occupancy", "destination"), "r")),
+                entry(res("occupancy", "destination"), "a"), entry(res("occupancy", "k_hover"), "a")]
+
+    @staticmethod
+    def member_entries(flights: DataFrame, look: Lookups) -> DataFrame:
+        """Resources of the followers a flight would move with it."""
+        m = flights.join(look.followers, (c("id") == c("l_id")) & (c("tag") == c("l_tag")))
+        return m.select("seq", F.explode(F.array(
+            entry(res("drone", "f_id", "f_tag"), "w"), entry(res("fuel", "f_id", "f_tag"), "r"),
+            entry(res("fuel", "f_id", "f_tag"), "a"), entry(res("occupancy", "f_hover"), "a"),
+        )).alias("e")).select("seq", "e.res", "e.mode").where(c("res").isNotNull())
+
+    def guards(self):
+        need = _out_fuel().cast("bigint") + _back_fuel()
+        lowest = F.least(c("k_fuel"), F.coalesce(c("k_min_ffuel"), c("k_fuel")))
+        size = 1 + _n("k_followers")
+        return [(_has("k_drone") & _has("k_dpilot"), "not_piloted"), (_has("k_place_found"), "no_destination"),
+                (c("destination") != c("k_hover"), "already_there"), (lowest >= need, "not_enough_fuel"),
+                (_n("k_occ") + size <= c("k_space"), "no_space")]
 
     def effects(self, ok, look, out):
-        out.drones.append(drone_change(ok, c("id"), c("tag"), hover=c("destination"), fuel=-c("x_amount")))
+        spent = -_out_fuel()
+        out.drones.append(drone_change(ok, c("id"), c("tag"), hover=c("destination"), fuel=spent))
         members = ok.join(look.followers, (c("id") == c("l_id")) & (c("tag") == c("l_tag")))
-        out.drones.append(drone_change(members, c("f_id"), c("f_tag"), hover=c("destination"), fuel=-c("x_amount")))
+        out.drones.append(drone_change(members, c("f_id"), c("f_tag"), hover=c("destination"), fuel=spent))
 
 
 class PurchaseIngredient(Command):
     name, changes = "purchase_ingredient", ("payload", "restaurants", "drones")
-    static = True
-
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [
-            entry(res("restaurant", "long_name"), "r"), entry(res("drone", "id", "tag"), "r"),
-            entry(res("payload", "id", "tag", "barcode"), "w"), entry(res("aboard", "id", "tag"), "a"),
-            entry(res("carried", "barcode"), "a"),
-        ])
-
-    def judge(self, cmds, look):
-        d = fetch(cmds, look.restaurants, [("long_name", "long_name")], {"x_loc": "location", "x_rest": "long_name"})
-        d = fetch(d, look.drones.withColumn("found", F.lit(True)), [("id", "id"), ("tag", "tag")],
-                  {"found": "found", "x_hover": "hover"})
-        d = fetch(d, look.payload.withColumn("aboard", F.lit(True)), [("id", "id"), ("tag", "tag"), ("barcode", "barcode")],
-                  {"x_on": "aboard", "x_qty": "quantity", "x_price": "price"})
-        return judged(d, reason_chain([
-            (c("x_rest").isNotNull(), "no_restaurant"), (c("found"), "no_drone"),
-            (c("x_loc") == c("x_hover"), "not_same_location"), (c("x_on"), "not_aboard"),
-            ((c("quantity") > 0) & (c("quantity") <= c("x_qty")), "bad_quantity"),
-        ]), x_price=c("x_price"), x_amount=c("quantity").cast("bigint") * c("x_price"))
+
+    def entries(self):
+        return [entry(res("restaurant", "long_name"), "r"), entry(res("drone", "id", "tag"), "r"),
+                entry(res("payload", "id", "tag", "barcode"), "w"), entry(res("aboard", "id", "tag"), "a"),
+                entry(res("carried", "barcode"), "a")]
+
+    def guards(self):
+        return [(_has("k_restaurant"), "no_restaurant"), (_has("k_drone"), "no_drone"),
+                (c("k_rloc") == c("k_hover"), "not_same_location"), (_has("k_item"), "not_aboard"),
+                ((c("quantity") > 0) & (c("quantity") <= c("k_qty")), "bad_quantity")]
 
     def effects(self, ok, look, out):
+        amount = c("quantity").cast("bigint") * c("k_price")
         out.payload.append(ok.select("id", "tag", "barcode", (-c("quantity")).cast("bigint").alias("qty_delta"),
                                      null_i().alias("new_price"), F.lit(True).alias("sale")))
-        out.restaurants.append(ok.select("long_name", c("x_amount").alias("spent_delta"),
+        out.restaurants.append(ok.select("long_name", amount.alias("spent_delta"),
                                          F.lit(False).alias("funder_set"), null_s().alias("funder")))
-        out.drones.append(drone_change(ok, c("id"), c("tag"), sales=c("x_amount")))
+        out.drones.append(drone_change(ok, c("id"), c("tag"), sales=amount))
 
 
 class RemoveIngredient(Command):
     name, changes = "remove_ingredient", ("ingredients",)
-    static = True
 
-    def resources(self, cmds, look, pending):
-        return explode_entries(cmds, [entry(res("ingredient", "barcode"), "w"), entry(res("carried", "barcode"), "r")])
+    def entries(self):
+        return [entry(res("ingredient", "barcode"), "w"), entry(res("carried", "barcode"), "r")]
 
-    def judge(self, cmds, look):
-        d = has(cmds, look.ingredients, [("barcode", "barcode")], "exists")
-        d = has(d, look.carried_barcodes, [("barcode", "barcode")], "carried")
-        return judged(d, reason_chain([(c("exists"), "no_ingredient"), (~c("carried"), "carried")]))
+    def guards(self):
+        return [(c("k_ingredient"), "no_ingredient"), (~c("k_carried"), "carried")]
 
     def effects(self, ok, look, out):
         out.delete("ingredients", ("barcode",), ok)
@@ -666,27 +569,16 @@ class RemoveIngredient(Command):
 class RemoveDrone(Command):
     name, changes = "remove_drone", ("drones",)
 
-    def resources(self, cmds, look, pending):
-        d = fetch(cmds, look.drones, [("id", "id"), ("tag", "tag")],
-                  {"x_pilot": "flown_by", "x_hover": "hover", "x_lid": "swarm_id", "x_ltag": "swarm_tag"})
-        return explode_entries(d, [
-            entry(res("drone", "id", "tag"), "w"), entry(res("fuel", "id", "tag"), "w"),
-            entry(res("drone_pilot", "id", "tag"), "w"), entry(res("swarm", "id", "tag"), "w"),
-            entry(res("aboard", "id", "tag"), "r"), entry(res("followers", "id", "tag"), "r"),
-            entry(res("followers", "x_lid", "x_ltag"), "w"), entry(res("flies", "x_pilot"), "a"),
-            entry(res("occupancy", "x_hover"), "a"),
-        ])
-
-    def judge(self, cmds, look):
-        d = has(cmds, look.drones, [("id", "id"), ("tag", "tag")], "exists")
-        d = has(d, self._payload_keys(look), [("id", "id"), ("tag", "tag")], "loaded")
-        d = has(d, look.followers, [("id", "l_id"), ("tag", "l_tag")], "leads")
-        return judged(d, reason_chain([(c("exists"), "no_drone"), (~c("loaded"), "carries_payload"),
-                                       (~c("leads"), "leads_swarm")]))
+    def entries(self):
+        return [entry(res("drone", "id", "tag"), "w"), entry(res("fuel", "id", "tag"), "w"),
+                entry(res("drone_pilot", "id", "tag"), "w"), entry(res("swarm", "id", "tag"), "w"),
+                entry(res("aboard", "id", "tag"), "r"), entry(res("followers", "id", "tag"), "r"),
+                entry(res("followers", "k_sid", "k_stag"), "w"), entry(res("flies", "k_dpilot"), "a"),
+                entry(res("occupancy", "k_hover"), "a")]
 
-    @staticmethod
-    def _payload_keys(look: Lookups) -> DataFrame:
-        return look.state["payload"].select("id", "tag")
+    def guards(self):
+        return [(_has("k_drone"), "no_drone"), (~c("k_loaded"), "carries_payload"),
+                (_n("k_followers") == 0, "leads_swarm")]
 
     def effects(self, ok, look, out):
         out.delete("drones", ("id", "tag"), ok)
@@ -695,30 +587,22 @@ class RemoveDrone(Command):
 class RemovePilotRole(Command):
     name, changes = "remove_pilot_role", ("users", "employees", "staff_roles", "work_for")
 
-    def resources(self, cmds, look, pending):
-        d = fetch(cmds, look.pilot_licenses, [("username", "username")], {"x_license": "license_id"})
-        d = d.join(look.employee_tax.select(c("username").alias("t_user"), c("tax_id").alias("x_tax")),
-                   c("username") == c("t_user"), "left")
-        return explode_entries(d, [
-            entry(res("pilot", "username"), "w"), entry(res("flies", "username"), "r"),
-            entry(res("worker", "username"), "r"), entry(res("owner", "username"), "r"),
-            entry(res("work", "username"), "w"), entry(res("employee", "username"), "w"),
-            entry(res("user", "username"), "w"), entry(res("tax", "x_tax"), "w"),
-            entry(res("license", "x_license"), "w"),
-        ])
-
-    def judge(self, cmds, look):
-        d = _role_flags(cmds, look)
-        d = has(d, look.flown, [("username", "username")], "flies")
-        return judged(d, reason_chain([(c("is_pilot"), "not_a_pilot"), (~c("flies"), "is_flying")]),
-                      x_flag=c("is_worker"), x_flag2=c("is_owner"))
+    def entries(self):
+        return [entry(res("pilot", "username"), "w"), entry(res("flies", "username"), "r"),
+                entry(res("worker", "username"), "r"), entry(res("owner", "username"), "r"),
+                entry(res("work", "username"), "w"), entry(res("employee", "username"), "w"),
+                entry(res("user", "username"), "w"), entry(res("tax", "k_tax"), "w"),
+                entry(res("license", "k_license"), "w")]
+
+    def guards(self):
+        return [(c("k_pilot"), "not_a_pilot"), (_n("k_flies_n") == 0, "is_flying")]
 
     def effects(self, ok, look, out):
         out.delete("staff_roles", ("username", "role"), ok.withColumn("role", F.lit("pilot")))
-        gone = ok.where(~c("x_flag"))
+        gone = ok.where(~c("k_worker"))
         out.delete("work_for", ("username",), gone)
         out.delete("employees", ("username",), gone)
-        out.delete("users", ("username",), gone.where(~c("x_flag2")))
+        out.delete("users", ("username",), gone.where(~c("k_owner")))
 
 
 COMMANDS: dict[str, Command] = {
@@ -730,3 +614,25 @@ COMMANDS: dict[str, Command] = {
         RemoveIngredient(), RemoveDrone(), RemovePilotRole(),
     )
 }
+
+
+def entries_of(ctx: DataFrame, ops: list[str], look: Lookups) -> DataFrame:
+    """(seq, res, mode) for every command in the context frame."""
+    choice = None
+    for o in ops:
+        arr = F.array(*[F.coalesce(e, F.struct(null_s().alias("res"), null_s().alias("mode")))
+                        for e in COMMANDS[o].entries()])
+        choice = F.when(c("op") == o, arr) if choice is None else choice.when(c("op") == o, arr)
+    main = ctx.select("seq", F.explode(choice).alias("e")).select("seq", "e.res", "e.mode").where(c("res").isNotNull())
+    if "fly_drone" in ops:
+        main = main.unionByName(FlyDrone.member_entries(ctx.where(c("op") == "fly_drone"), look))
+    return main
+
+
+def reasons_of(ops: list[str]) -> Column:
+    """The first failed guard of each command, by its op; NULL when accepted."""
+    choice = None
+    for o in ops:
+        r = reason_chain(COMMANDS[o].guards())
+        choice = F.when(c("op") == o, r) if choice is None else choice.when(c("op") == o, r)
+    return choice
