@@ -97,3 +97,11 @@ def test_validate_on_built_rows(spark):
     ]
     got = {r.seq: r.problem for r in commandlog.validate_command_args(command_rows(spark, rows)).collect()}
     assert got == {2: "missing_argument", 3: "unknown_op", 4: "too_long", 6: "too_long"}
+
+
+def test_command_rate_by_hour_matches_sql(spark, odd):
+    import tempfile
+
+    from hoverfleet.streaming import command_stream
+    df = command_stream.command_rate_by_hour(spark, odd, tempfile.mkdtemp(prefix="rate-", dir="/tmp"))
+    assert_same(df, odd, command_stream.COMMAND_RATE_BY_HOUR_SQL)
