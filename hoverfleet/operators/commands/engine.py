@@ -146,6 +146,7 @@ class RunResult:
     outcomes: DataFrame
     state: State
     rounds: int
+    new_rounds: int = 0
 
 
 class CommandRun:
@@ -230,6 +231,7 @@ class CommandRun:
             rnd = last
         dirty: set[str] = set()
         outcomes: list[DataFrame] = []
+        started = rnd
         while True:
             ops_left = [r["op"] for r in pending.select("op").distinct().collect()]
             if not ops_left:
@@ -259,7 +261,7 @@ class CommandRun:
         if dirty or outcomes:
             tables, pending = self._commit(rnd, tables, sources, dirty, outcomes, pending)
         result = self.spark.read.parquet(self._path("outcomes")).select(*OUTCOME_COLUMNS)
-        return RunResult(result, tables, rnd)
+        return RunResult(result, tables, rnd, rnd - started)
 
     def _state_at(self, rnd: int) -> tuple[State, dict[str, str]]:
         index = self.spark.read.parquet(self._path("commits")).where(F.col("round") == rnd).collect()

@@ -3,6 +3,8 @@ rejected commands as dead letters, and report on the outcomes."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from hoverfleet.operators.commands.engine import RunResult, apply_commands
 from hoverfleet.operators.commands.ops import COMMANDS
 from hoverfleet.operators.reports import service_view
 from hoverfleet.schema import STATE_TABLES
-from hoverfleet.session import output_path, publish, run_path
-from hoverfleet.sources.state import read_command_log, read_state
+from hoverfleet.session import output_path, publish
+from hoverfleet.sources.state import read_command_log, read_state, table_path
 
 DEAD_LETTERS = ("dead_letters",)
 
@@ -25,16 +27,35 @@ def append_dead_letters(spark: SparkSession, outcomes: DataFrame, source: str) -
     return rejected
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str, ops: tuple[str, ...] | None) -> str:
+    """A digest of the input files (paths, sizes, modification times) and the commands applied,
+    naming the run folder: a job run again on unchanged inputs resumes the same run."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = [",".join(ops) if ops else "*"]
+    for t in (*STATE_TABLES, "command_log"):
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, t))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            parts.append(f"{f.getPath().toString()}:{f.getLen()}:{f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
+
+
 def run_log(spark: SparkSession, data_dir: str, ops: tuple[str, ...] | None, name: str,
             folder: str | None = None) -> RunResult:
     """Apply the log of ``data_dir`` (only ``ops`` if given) to its state; write the tables the
-    commands change, and the rejected commands as dead letters."""
+    commands change, and the rejected commands of a newly finished run as dead letters."""
     state = read_state(spark, data_dir)
-    result = apply_commands(spark, state, read_command_log(spark, data_dir), folder or run_path(spark, name), ops)
+    key = "all" if ops is None else "-".join(ops)
+    folder = folder or output_path(spark, "command_runs", f"{key}-{input_fingerprint(spark, data_dir, ops)}")
+    result = apply_commands(spark, state, read_command_log(spark, data_dir), folder, ops)
     changed = STATE_TABLES if ops is None else sorted({t for o in ops for t in COMMANDS[o].changes})
     for t in changed:
         publish(spark, result.state[t], "commands", name, "state", t)
-    append_dead_letters(spark, result.outcomes, name)
+    if result.new_rounds > 0 or result.rounds == 0:
+        append_dead_letters(spark, result.outcomes, name)
     return result
 
 
