@@ -1,3 +1,4 @@
+import os
 import tempfile
 from collections import Counter
 
@@ -45,3 +46,11 @@ def check_against_model(spark, data_dir, ops):
 def test_each_command_equals_serial(spark, sf001, op):
     result = check_against_model(spark, sf001, (op,))
     assert result.outcomes.count() > 0
+
+
+@pytest.mark.skipif(not os.environ.get("HOVERFLEET_LONG_TESTS"),
+                    reason="applies the whole mixed log (tens of rounds); set HOVERFLEET_LONG_TESTS=1")
+def test_whole_log_equals_serial(spark, sf001):
+    result = check_against_model(spark, sf001, None)
+    ops = {r.op for r in result.outcomes.select("op").distinct().collect()}
+    assert set(COMMAND_NAMES) <= ops
