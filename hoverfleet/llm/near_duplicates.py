@@ -153,8 +153,8 @@ def overlaps(members: list[np.ndarray]) -> np.ndarray:
     rows, column = rows[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], column[order]
-    common, width = np.zeros((len(members), len(members)), np.float32), max(256, (1 << 24) // len(members))
-    for at in range(0, int(shared.sum()), width):
+    common, width = np.zeros((len(members), len(members)), np.float32), min(int(shared.sum()), max(256, (1 << 24) // len(members)))
+    for at in range(0, int(shared.sum()), max(width, 1)):
         a, b = np.searchsorted(column, [at, at + width])
         table = np.zeros((len(members), width), np.float32)
         table[rows[a:b], column[a:b] - at] = 1
@@ -182,8 +182,12 @@ def link_documents(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFr
 
     def screen(table: pa.Table) -> pa.Table:
         rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(table.num_rows, MINHASHES)
-        likely = agreements(rows) >= least
-        return table.select(["region", "doc"]).filter(pa.array(likely.sum(axis=1) > 1))
+        root, docs = local_roots(agreements(rows) >= least), table["doc"].to_numpy()
+        # Named by its members, so that a cluster found in many trees is compared once.
+        names = np.zeros(len(root), np.uint64)
+        np.add.at(names, root, mix(docs.astype(np.uint64)))
+        shared = np.bincount(root, minlength=len(root))[root] > 1
+        return pa.table({"region": names[root][shared].view(np.int64), "doc": docs[shared]})
 
     def confirm(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
@@ -194,7 +198,7 @@ def link_documents(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFr
         ids = table["doc"].to_numpy()
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
-    near = find_regions(sketches).join(sketches.select("doc", "sketch"), "doc").groupBy("region").applyInArrow(screen, "region long, doc long")
+    near = find_regions(sketches).join(sketches.select("doc", "sketch"), "doc").groupBy("region").applyInArrow(screen, "region long, doc long").distinct()
     near = materialize(spark, near, "forest-near")
     ids = near.select("doc").distinct()
     ids = F.broadcast(ids) if ids.count() <= FEW else ids
