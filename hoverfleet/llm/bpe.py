@@ -92,15 +92,19 @@ class Encoder:
         """The ids of all ``texts`` on end (null counts as empty), and how many each text has."""
         data, starts = text_bytes(texts)
         cuts = piece_starts(data, starts)
+        ids, lengths = self.encode_pieces(data, cuts)
+        # Texts may be empty, so the pieces of a text are counted by where they begin.
+        before = np.concatenate([[0], np.cumsum(lengths)])
+        return ids, np.diff(before[np.searchsorted(cuts, starts)])
+
+    def encode_pieces(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces of ``data`` that begin at ``cuts``, and how many each piece has."""
         if not len(cuts):
-            return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
         ends = np.append(cuts, len(data)).astype(np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(cuts), pa.py_buffer(ends), pa.py_buffer(data)).dictionary_encode()
         numbers = self.learn(pieces.dictionary)
-        ids, lengths = spread(self.flat, self.sizes, numbers[pieces.indices.to_numpy()])
-        # Texts may be empty, so the pieces of a text are counted by where they begin.
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        return ids, np.diff(before[np.searchsorted(cuts, starts)])
+        return spread(self.flat, self.sizes, numbers[pieces.indices.to_numpy()])
 
     def learn(self, pieces: pa.Array) -> np.ndarray:
         """The number of each of these different pieces in what is known, after encoding new ones."""

@@ -33,16 +33,21 @@ def places(size: int) -> np.ndarray:
     return noise(size, 2)
 
 
+def find_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes belong to words, and which of them begin one; texts begin at ``starts``."""
+    solid = ~GAPS[data]
+    follows = np.concatenate([[False], solid[:-1]]) if len(solid) else solid
+    follows[starts[:-1][starts[:-1] < len(data)]] = False
+    return solid, solid & ~follows
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of ``texts``, A-Z taken as a-z, and the number of words in each text.
 
     Words are what stands between spaces and tabs to carriage returns. A null text has none.
     """
     data, starts = text_bytes(texts)
-    solid = ~GAPS[data]
-    follows = np.concatenate([[False], solid[:-1]]) if len(solid) else solid
-    follows[starts[:-1][starts[:-1] < len(data)]] = False
-    begins = solid & ~follows
+    solid, begins = find_words(data, starts)
     first = np.flatnonzero(begins[solid])
     if not len(first):
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
