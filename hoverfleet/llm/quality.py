@@ -135,9 +135,9 @@ def judge_quality(docs: DataFrame, rules: Sequence[Threshold] = THRESHOLDS, text
     n, repeated = F.col("m.n_words"), F.col("m.n_repeat_words")
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n)
     own = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    judged = measure_text(own).select(
-        "row", F.struct("m.*", failed.alias("base_failed"), (~failed & compile_thresholds(rules)).alias("kept")).alias("quality")
-    )
+    verdict = F.struct("m.*", failed.alias("base_failed"), (~failed & compile_thresholds(rules)).alias("kept"))
+    # Exploding one struct keeps a caller's filter above it; pushed down, it would repeat all measures.
+    judged = measure_text(own).select("row", F.explode(F.array(verdict)).alias("quality"))
     return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "quality"], "quality")
 
 
