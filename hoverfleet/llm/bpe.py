@@ -12,11 +12,10 @@ import os
 import string
 from collections.abc import Iterable, Iterator
 from functools import cache, lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, IntegerType
 
@@ -25,9 +24,9 @@ from hoverfleet.llm.tables import read_table
 #: How texts are split before merging, for vocabularies kept as ranks of byte strings.
 RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text that is cut into pieces at a time; a longer text is taken alone.
-CHUNK_BYTES = 1 << 25
-#: Pieces whose ids a worker remembers from one batch to the next; it forgets all when it has more.
-REMEMBERED = 3_000_000
+CHUNK_BYTES = 1 << 23
+#: From so many pieces on, a worker remembers no more from one batch to the next. The common ones come early.
+REMEMBERED = 600_000
 
 
 @cache
@@ -83,10 +82,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.known, self.flat, self.sizes = pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.known: dict[str, int] = {}
+        self.flat, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` on end (null counts as empty), and how many each text has."""
@@ -103,23 +100,23 @@ class Encoder:
             return np.zeros(0, np.int32), np.zeros(0, np.int64)
         ends = np.append(cuts, len(data)).astype(np.int64)
         pieces = pa.LargeStringArray.from_buffers(len(cuts), pa.py_buffer(ends), pa.py_buffer(data)).dictionary_encode()
-        numbers = self.learn(pieces.dictionary)
-        return spread(self.flat, self.sizes, numbers[pieces.indices.to_numpy()])
-
-    def learn(self, pieces: pa.Array) -> np.ndarray:
-        """The number of each of these different pieces in what is known, after encoding new ones."""
-        if len(self.known) > REMEMBERED:
-            self.forget()
-        at = pc.index_in(pieces, self.known)
-        new = pieces.filter(at.is_null())
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
+        flat, sizes, numbers = self.look_up(pieces.dictionary)
+        return spread(flat, sizes, numbers[pieces.indices.to_numpy()])
+
+    def look_up(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids on end, how many each piece has, and where in these the given different pieces stand."""
+        pieces = pieces.to_pylist()
+        numbers = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = [pieces[k] for k in np.flatnonzero(numbers < 0).tolist()]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        numbers = at.fill_null(-1).to_numpy().copy()
-        numbers[numbers < 0] = len(self.known) + np.arange(len(new))
-        self.known = pa.concat_arrays([self.known, new])
-        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.int32, int(sizes.sum()))])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        return numbers
+        numbers[numbers < 0] = np.arange(len(self.known), len(self.known) + len(new))
+        both = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.int32, int(sizes.sum()))])
+        sizes = np.concatenate([self.sizes, sizes])
+        if len(self.known) < REMEMBERED:
+            self.known.update(zip(new, range(len(self.known), len(sizes))))
+            self.flat, self.sizes = both, sizes
+        return both, sizes, numbers
 
 
 @lru_cache(1)

@@ -48,10 +48,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, starts = text_bytes(texts)
     solid, begins = find_words(data, starts)
+    return hash_words(data, solid, begins), np.diff(np.searchsorted(np.flatnonzero(begins), starts))
+
+
+def hash_words(data: np.ndarray, solid: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """The hashes of the words that ``find_words`` found in ``data``."""
     first = np.flatnonzero(begins[solid])
     if not len(first):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+        return np.zeros(0, np.uint64)
     lengths = np.diff(first, append=int(solid.sum()))
     place = places(1 << int(lengths.max()).bit_length())[np.arange(int(solid.sum())) - np.repeat(first, lengths)]
-    hashes = mix(np.add.reduceat(BYTES[data[solid]] * place, first))
-    return hashes, np.diff(np.searchsorted(np.flatnonzero(begins), starts))
+    return mix(np.add.reduceat(BYTES[data[solid]] * place, first))
