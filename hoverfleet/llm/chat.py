@@ -57,10 +57,11 @@ def best_paths(messages: DataFrame, best: int | None = 1) -> DataFrame:
         levels.append(reach.where("jump IS NOT NULL").select("tree", "id", "jump"))
         still = open_
         up = reach.select("tree", F.col("id").alias("jump"), F.col("jump").alias("next"), F.col("depth").alias("more"), F.col("total").alias("above"))
-        reach = reach.join(up, ["tree", "jump"], "left").select(
-            "tree", "id", F.col("next").alias("jump"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("above", F.lit(0))).alias("total"), "score",
+        further = reach.where("jump IS NOT NULL").join(up, ["tree", "jump"]).select(
+            "tree", "id", F.col("next").alias("jump"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("above")).alias("total"), "score",
         )
+        reach = reach.where("jump IS NULL").select(further.columns).unionByName(further)
     rootless = F.col("jump").isNotNull()
     ends = reach.select(
         "tree", "id", rootless.alias("alone"), F.when(rootless, 1).otherwise(F.col("depth")).alias("depth"),
