@@ -53,10 +53,8 @@ def argument_problem() -> Column:
 
 def validate_command_args(log: DataFrame) -> DataFrame:
     """Commands that must be rejected before any guard, with their first problem."""
-    return (
-        dedupe_command_log(log).select("seq", "op", argument_problem().alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    failing = log.select("seq", "op", argument_problem().alias("problem")).where(F.col("problem").isNotNull())
+    return dedupe_command_log(failing)
 
 
 def _validate_sql() -> str:
@@ -86,7 +84,7 @@ LATE_AFTER_SECONDS = 3600
 
 def late_commands(log: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
     """Commands issued more than ``late_after_seconds`` before the latest command earlier in seq."""
-    cmds = dedupe_command_log(log).select("seq", "issued_at")
+    cmds = dedupe_command_log(log.select("seq", "issued_at"))
     scanned = exclusive_running_max(cmds, "seq", "issued_at", "latest_before")
     lateness = F.floor((F.unix_micros("latest_before") - F.unix_micros("issued_at")) / F.lit(1_000_000)).cast("bigint")
     return (

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 
 from hoverfleet.operators.commandlog import argument_problem, dedupe_command_log
 from hoverfleet.operators.commands.frames import Lookups
-from hoverfleet.operators.commands.ops import COMMANDS, Effects, context, entries_of, reasons_of
+from hoverfleet.operators.commands.ops import COMMANDS, Effects, context, entries_of, reasons_of, settle_room
 from hoverfleet.schema import STATE_SCHEMAS, STATE_TABLES
 from hoverfleet.sources.state import State
 
 OUTCOME_COLUMNS = ["seq", "op", "issued_at", "accepted", "reason"]
-DEFAULT_MAX_ROUNDS = 100_000
 
 
 def prepare_commands(commands: DataFrame, ops: tuple[str, ...] | None = None) -> DataFrame:
@@ -102,7 +101,7 @@ def apply_effects(state: State, fx: Effects) -> dict[str, DataFrame]:
     if fx.restaurants:
         ch = _union(fx.restaurants).groupBy("long_name").agg(
             F.sum("spent_delta").alias("spent_delta"),
-            F.first(F.when(F.col("funder_set"), F.struct(F.col("funder").alias("v"))), ignorenulls=True).alias("f"),
+            F.max(F.when(F.col("funder_set"), F.struct("seq", F.col("funder").alias("v")))).alias("f"),
         )
         d = cur("restaurants").join(ch, "long_name", "left")
         changed["restaurants"] = d.select(
@@ -146,24 +145,22 @@ class RunResult:
     outcomes: DataFrame
     state: State
     rounds: int
-    new_rounds: int = 0
 
 
 class CommandRun:
     """One application of a command log to a state, kept under ``folder``.
 
-    Round results are cached; every ``commit_every`` rounds (and at the end) the changed tables,
-    the outcomes so far and a commit marker are written to ``folder``, which also cuts lineage. A
-    run started again on the same folder resumes from its last commit.
+    Every ``commit_every`` rounds (and at the end) the changed tables, the outcomes so far and a
+    commit marker are written to ``folder``, which also cuts lineage. A run started again on the same
+    folder, with the same state, resumes from its last commit. ``stop_after`` ends a run early, after
+    that many rounds, to be resumed later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_rounds: int = DEFAULT_MAX_ROUNDS,
-                 commit_every: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, stop_after: int | None = None, commit_every: int = 8):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.max_rounds = max_rounds
+        self.stop_after = stop_after
         self.commit_every = commit_every
-        self._cached: list[DataFrame] = []
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.folder, *parts])
@@ -183,12 +180,6 @@ class CommandRun:
         """Compute ``df`` once and cut its lineage, so later rounds plan against a short tree."""
         return df.checkpoint(eager=True)
 
-    def _release(self, keep: list[DataFrame]) -> None:
-        for df in self._cached:
-            if not any(df is k for k in keep):
-                df.unpersist()
-        self._cached = [d for d in self._cached if any(d is k for k in keep)]
-
     def _last_round(self) -> int:
         if not self._exists(self._path("commits")):
             return -1
@@ -196,81 +187,76 @@ class CommandRun:
         return -1 if row[0] is None else int(row[0])
 
     def _commit(self, rnd: int, tables: State, sources: dict[str, str], dirty: set[str],
-                outcomes: list[DataFrame], pending: DataFrame) -> tuple[State, DataFrame]:
+                outcomes: list[DataFrame], pending: DataFrame) -> DataFrame:
         for t in sorted(dirty):
             sources[t] = self._path(f"state/round={rnd}", t)
             tables[t] = self._write(tables[t], f"state/round={rnd}", t)
-        if outcomes:
-            self._write(_union(outcomes), "outcomes", f"round={rnd}")
+        self._write(_union(outcomes), "outcomes", f"round={rnd}")
         pending = self._write(pending, "pending", f"round={rnd}")
+        sources["pending"] = self._path("pending", f"round={rnd}")
         marker = self.spark.createDataFrame(sorted(sources.items()), "table_name string, source string")
-        self._write(marker.withColumn("round", F.lit(rnd)), "commits", f"c={rnd}")
-        self._release([])
-        return tables, pending
+        self._write(marker.coalesce(1).withColumn("round", F.lit(rnd)), "commits", f"c={rnd}")
+        return pending
 
     def run(self, state: State, commands: DataFrame, ops: tuple[str, ...] | None = None) -> RunResult:
-        last = self._last_round()
-        if last < 0:
+        rnd = self._last_round()
+        tables = dict(state)
+        sources: dict[str, str] = {}
+        if rnd < 0:
+            rnd = 0
             prepared = self._write(prepare_commands(commands, ops), "prepared")
             rejected = prepared.where(F.col("problem").isNotNull()).select(
                 "seq", "op", "issued_at", F.lit(False).alias("accepted"), F.col("problem").alias("reason")
             )
-            self._write(rejected, "outcomes", "round=0")
-            tables, sources = {}, {}
-            for t in STATE_TABLES:
-                sources[t] = self._path("state", "round=0", t)
-                tables[t] = self._write(state[t], "state", "round=0", t)
-            pending = self._write(prepared.where(F.col("problem").isNull()).drop("problem"), "pending", "round=0")
-            marker = self.spark.createDataFrame(sorted(sources.items()), "table_name string, source string")
-            self._write(marker.withColumn("round", F.lit(0)), "commits", "c=0")
-            rnd = 0
+            pending = prepared.where(F.col("problem").isNull()).drop("problem").withColumn("sure", F.lit(False))
+            pending = self._commit(0, tables, sources, set(), [rejected], pending)
         else:
-            prepared = self.spark.read.parquet(self._path("prepared"))
-            tables, sources = self._state_at(last)
-            pending = self.spark.read.parquet(self._path("pending", f"round={last}"))
-            rnd = last
+            for r in self.spark.read.parquet(self._path("commits")).where(F.col("round") == rnd).collect():
+                sources[r["table_name"]] = r["source"]
+            for t in STATE_TABLES:
+                if t in sources:
+                    tables[t] = self.spark.read.schema(STATE_SCHEMAS[t]).parquet(sources[t])
+            pending = self.spark.read.parquet(sources["pending"])
         dirty: set[str] = set()
         outcomes: list[DataFrame] = []
         started = rnd
-        while True:
-            ops_left = [r["op"] for r in pending.select("op").distinct().collect()]
-            if not ops_left:
-                break
-            if rnd >= self.max_rounds:
-                raise RuntimeError(f"command log not settled after {self.max_rounds} rounds")
+        ops_left = [r["op"] for r in pending.select("op").distinct().collect()]
+        while ops_left and (self.stop_after is None or rnd - started < self.stop_after):
             rnd += 1
             look = Lookups(tables)
-            ctx = self._keep(context(pending, look))
-            flagged = self._keep(ready_flags(ctx, entries_of(ctx, ops_left, look)))
-            ready = flagged.where(F.col("ready")).drop("ready")
-            ready_ops = [r["op"] for r in ready.select("op").distinct().collect()]
-            if not ready_ops:
+            ctx = self._keep(context(pending, look, ops_left))
+            if not {"fly_drone", "load_drone"}.isdisjoint(ops_left):
+                ctx = self._keep(settle_room(ctx, ops_left))
+            judged = self._keep(
+                ready_flags(ctx, entries_of(ctx, ops_left, look))
+                .withColumn("reason", F.when(F.col("ready"), reasons_of(ops_left)))
+            )
+            accepted = F.col("ready") & F.col("reason").isNull()
+            kinds = judged.groupBy("op").agg(F.max(accepted).alias("accepted"), F.min("ready").alias("done"),
+                                             F.max("ready").alias("ready")).collect()
+            if not any(k["ready"] for k in kinds):
                 raise RuntimeError("no command is ready; resource declarations are inconsistent")
-            judged = self._keep(ready.withColumn("reason", reasons_of(ready_ops)))
             fx = Effects()
-            for o in ready_ops:
-                COMMANDS[o].effects(judged.where((F.col("op") == o) & F.col("reason").isNull()), look, fx)
+            for k in kinds:
+                if k["accepted"]:
+                    COMMANDS[k["op"]].effects(judged.where((F.col("op") == k["op"]) & accepted), look, fx)
             for t, df in apply_effects(tables, fx).items():
                 tables[t] = self._keep(df)
                 dirty.add(t)
-            outcomes.append(judged.select("seq", "op", "issued_at", F.col("reason").isNull().alias("accepted"), "reason"))
-            pending = self._keep(flagged.where(~F.col("ready")).select(*pending.columns))
+            outcomes.append(judged.where("ready").select(
+                "seq", "op", "issued_at", F.col("reason").isNull().alias("accepted"), "reason"))
+            pending = judged.where(~F.col("ready")).select(*pending.columns)
+            ops_left = [k["op"] for k in kinds if not k["done"]]
             if rnd % self.commit_every == 0:
-                tables, pending = self._commit(rnd, tables, sources, dirty, outcomes, pending)
+                pending = self._commit(rnd, tables, sources, dirty, outcomes, pending)
                 dirty, outcomes = set(), []
-        if dirty or outcomes:
-            tables, pending = self._commit(rnd, tables, sources, dirty, outcomes, pending)
+        if outcomes:
+            self._commit(rnd, tables, sources, dirty, outcomes, pending)
         result = self.spark.read.parquet(self._path("outcomes")).select(*OUTCOME_COLUMNS)
-        return RunResult(result, tables, rnd, rnd - started)
-
-    def _state_at(self, rnd: int) -> tuple[State, dict[str, str]]:
-        index = self.spark.read.parquet(self._path("commits")).where(F.col("round") == rnd).collect()
-        sources = {r["table_name"]: r["source"] for r in index}
-        tables = {t: self.spark.read.schema(STATE_SCHEMAS[t]).parquet(p) for t, p in sources.items()}
-        return tables, sources
+        return RunResult(result, tables, rnd)
 
 
 def apply_commands(spark: SparkSession, state: State, commands: DataFrame, folder: str,
-                   ops: tuple[str, ...] | None = None, max_rounds: int = DEFAULT_MAX_ROUNDS) -> RunResult:
+                   ops: tuple[str, ...] | None = None) -> RunResult:
     """Apply ``commands`` (restricted to ``ops`` if given) to ``state`` in seq order."""
-    return CommandRun(spark, folder, max_rounds).run(state, commands, ops)
+    return CommandRun(spark, folder).run(state, commands, ops)

@@ -86,10 +86,6 @@ class Lookups:
     def tax_ids(self) -> DataFrame:
         return self.state["employees"].where(F.col("tax_id").isNotNull()).select("tax_id").distinct()
 
-    @cached_property
-    def employee_tax(self) -> DataFrame:
-        return self.state["employees"].select("username", "tax_id").distinct()
-
     @cached_property
     def roles(self) -> DataFrame:
         return self.state["staff_roles"].select("username", "role").distinct()
@@ -104,14 +100,6 @@ class Lookups:
             .select("username", "license_id").distinct()
         )
 
-    @cached_property
-    def work_pairs(self) -> DataFrame:
-        return self.state["work_for"].select("username", "id").distinct()
-
-    @cached_property
-    def employer_counts(self) -> DataFrame:
-        return self.work_pairs.groupBy("username").agg(F.count(F.lit(1)).alias("employers"))
-
     @cached_property
     def services(self) -> DataFrame:
         return self.state["delivery_services"].dropDuplicates(["id"]).select("id", "home_base", "manager")
@@ -194,21 +182,6 @@ def reason_chain(guards: list[tuple[Column, str]]) -> Column:
     return expr
 
 
-def role_flags(state: State) -> DataFrame:
-    """Per username: whether it holds the pilot, worker and owner roles, and its pilot license."""
-    roles = state["staff_roles"]
-    return roles.groupBy("username").agg(
-        F.max(F.col("role") == "pilot").alias("is_pilot"),
-        F.max(F.col("role") == "worker").alias("is_worker"),
-        F.max(F.col("role") == "owner").alias("is_owner"),
-        F.max(F.when(F.col("role") == "pilot", F.col("license_id"))).alias("license"),
-    )
-
-
-def counts_by_user(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("username").agg(F.count(F.lit(1)).alias("n"))
-
-
 def person_facts(state: State) -> DataFrame:
     """Per username, in one row: user and employee existence, roles, pilot license, tax id,
     and how many services the person works for, manages and flies drones for."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoverfleet.functions.expressions import fuel_between
@@ -26,6 +26,7 @@ from hoverfleet.operators.commands.frames import (
     res,
     service_pairs,
 )
+from hoverfleet.operators.scan import running_sum
 
 c = F.col
 
@@ -38,9 +39,13 @@ def null_i() -> Column:
     return F.lit(None).cast("int")
 
 
-def context(cmds: DataFrame, look: Lookups) -> DataFrame:
-    """Every pending command with the state facts its guards and resources need, as k_* columns."""
+def context(cmds: DataFrame, look: Lookups, ops: list[str]) -> DataFrame:
+    """Every pending command with the state facts that the given kinds of command need, as k_* columns."""
     op = c("op")
+
+    def any_of(*names: str) -> bool:
+        return not set(names).isdisjoint(ops)
+
     d = (
         cmds.withColumn("k_person", F.when(op == "add_drone", c("flown_by")).when(op == "add_service", c("manager"))
                         .when(op == "start_funding", c("owner")).otherwise(c("username")))
@@ -52,69 +57,105 @@ def context(cmds: DataFrame, look: Lookups) -> DataFrame:
     person = [("k_person", "username")]
     pair = [("k_person", "username"), ("id", "id")]
     drone = [("id", "id"), ("k_tag", "tag")]
-    d = fetch(d, person_facts(look.state), person, {
-        "k_user": "is_user", "k_employee": "is_employee", "k_pilot": "is_pilot", "k_worker": "is_worker",
-        "k_owner": "is_owner", "k_license": "license", "k_tax": "tax_id", "k_employers": "employers",
-        "k_manages_n": "manages_n", "k_flies_n": "flies_n"})
-    d = fetch(d, service_pairs(look.state), pair,
-              {"k_works": "works", "k_manages_it": "manages", "k_flies_it": "flies"})
-    d = has(d, look.tax_ids, [("tax_id", "tax_id")], "k_tax_used")
-    d = has(d, look.pilot_licenses, [("license_id", "license_id")], "k_license_used")
-    d = fetch(d, look.services, [("id", "id")], {"k_svc": "id", "k_base": "home_base", "k_manager": "manager"})
-    d = fetch(d, look.drones, drone, {"k_drone": "id", "k_hover": "hover", "k_fuel": "fuel", "k_cap": "capacity",
-                                      "k_dpilot": "flown_by", "k_sid": "swarm_id", "k_stag": "swarm_tag"})
-    d = fetch(d, look.drones, [("id", "id"), ("swarm_leader_tag", "tag")],
-              {"k_leader": "id", "k_lhover": "hover", "k_lpilot": "flown_by"})
-    d = fetch(d, look.drones, [("k_sid", "id"), ("k_stag", "tag")], {"k_followed_pilot": "flown_by"})
-    d = fetch(d, look.follower_counts, [("id", "l_id"), ("k_tag", "l_tag")],
-              {"k_followers": "followers", "k_min_ffuel": "min_follower_fuel"})
-    d = has(d, look.state["payload"], drone, "k_loaded")
-    d = fetch(d, look.aboard, drone, {"k_aboard": "aboard"})
-    d = fetch(d, look.payload, [("id", "id"), ("k_tag", "tag"), ("barcode", "barcode")],
-              {"k_item": "barcode", "k_qty": "quantity", "k_price": "price"})
-    d = has(d, look.ingredients, [("barcode", "barcode")], "k_ingredient")
-    d = has(d, look.carried_barcodes, [("barcode", "barcode")], "k_carried")
-    d = fetch(d, look.restaurants, [("k_rest", "long_name")], {"k_restaurant": "long_name", "k_rloc": "location"})
-    d = fetch(d, look.locations, [("k_place", "label")],
-              {"k_place_found": "label", "k_space": "space", "k_px": "x_coord", "k_py": "y_coord"})
-    d = fetch(d, look.locations, [("k_hover", "label")], {"k_hx": "x_coord", "k_hy": "y_coord", "k_hover_found": "label"})
-    d = fetch(d, look.locations, [("k_base", "label")], {"k_bx": "x_coord", "k_by": "y_coord", "k_base_found": "label"})
-    d = has(d, look.coordinates, [("x_coord", "x_coord"), ("y_coord", "y_coord")], "k_taken")
-    d = fetch(d, look.occupancy, [("k_place", "label")], {"k_occ": "occupied"})
-    for flag in ("k_user", "k_employee", "k_pilot", "k_worker", "k_owner", "k_works", "k_manages_it", "k_flies_it"):
-        d = d.withColumn(flag, F.coalesce(c(flag), F.lit(False)))
-    return _bounds(d)
-
-
-def _bounds(d: DataFrame) -> DataFrame:
-    """Exact shortcuts that let flights and loads skip reading a shared counter.
-
-    A flight fits its destination whatever happens first if the drones there now, plus every
-    earlier pending arrival at its largest possible size, plus its own largest size, fit the
-    space. A load fits whatever happens first if the packages aboard now plus every earlier
-    pending load on the drone (and itself) fit the capacity; purchases only lower the load.
+    flags = []
+    if any_of("add_owner", "add_employee", "add_pilot_role", "add_worker_role", "add_drone", "add_service",
+              "start_funding", "hire_employee", "fire_employee", "manage_service", "takeover_drone",
+              "remove_pilot_role"):
+        d = fetch(d, person_facts(look.state), person, {
+            "k_user": "is_user", "k_employee": "is_employee", "k_pilot": "is_pilot", "k_worker": "is_worker",
+            "k_owner": "is_owner", "k_license": "license", "k_tax": "tax_id", "k_employers": "employers",
+            "k_manages_n": "manages_n", "k_flies_n": "flies_n"})
+        flags += ["k_user", "k_employee", "k_pilot", "k_worker", "k_owner"]
+    if any_of("add_drone", "hire_employee", "fire_employee", "manage_service", "takeover_drone"):
+        d = fetch(d, service_pairs(look.state), pair,
+                  {"k_works": "works", "k_manages_it": "manages", "k_flies_it": "flies"})
+        flags += ["k_works", "k_manages_it", "k_flies_it"]
+    if any_of("add_employee"):
+        d = has(d, look.tax_ids, [("tax_id", "tax_id")], "k_tax_used")
+    if any_of("add_pilot_role"):
+        d = has(d, look.pilot_licenses, [("license_id", "license_id")], "k_license_used")
+    if any_of("add_drone", "add_service", "hire_employee", "manage_service", "load_drone", "refuel_drone", "fly_drone"):
+        d = fetch(d, look.services, [("id", "id")], {"k_svc": "id", "k_base": "home_base", "k_manager": "manager"})
+    if any_of("add_drone", "takeover_drone", "join_swarm", "leave_swarm", "load_drone", "refuel_drone", "fly_drone",
+              "purchase_ingredient", "remove_drone"):
+        d = fetch(d, look.drones, drone, {"k_drone": "id", "k_hover": "hover", "k_fuel": "fuel", "k_cap": "capacity",
+                                          "k_dpilot": "flown_by", "k_sid": "swarm_id", "k_stag": "swarm_tag"})
+    if any_of("join_swarm"):
+        d = fetch(d, look.drones, [("id", "id"), ("swarm_leader_tag", "tag")],
+                  {"k_leader": "id", "k_lhover": "hover", "k_lpilot": "flown_by"})
+    if any_of("leave_swarm"):
+        d = fetch(d, look.drones, [("k_sid", "id"), ("k_stag", "tag")], {"k_followed_pilot": "flown_by"})
+    if any_of("join_swarm", "fly_drone", "remove_drone"):
+        d = fetch(d, look.follower_counts, [("id", "l_id"), ("k_tag", "l_tag")],
+                  {"k_followers": "followers", "k_min_ffuel": "min_follower_fuel"})
+    if any_of("remove_drone"):
+        d = has(d, look.state["payload"], drone, "k_loaded")
+    if any_of("load_drone"):
+        d = fetch(d, look.aboard, drone, {"k_aboard": "aboard"})
+    if any_of("purchase_ingredient"):
+        d = fetch(d, look.payload, [("id", "id"), ("k_tag", "tag"), ("barcode", "barcode")],
+                  {"k_item": "barcode", "k_qty": "quantity", "k_price": "price"})
+    if any_of("add_ingredient", "load_drone", "remove_ingredient"):
+        d = has(d, look.ingredients, [("barcode", "barcode")], "k_ingredient")
+    if any_of("remove_ingredient"):
+        d = has(d, look.carried_barcodes, [("barcode", "barcode")], "k_carried")
+    if any_of("add_restaurant", "start_funding", "purchase_ingredient"):
+        d = fetch(d, look.restaurants, [("k_rest", "long_name")], {"k_restaurant": "long_name", "k_rloc": "location"})
+    if any_of("add_restaurant", "add_service", "add_location", "fly_drone"):
+        d = fetch(d, look.locations, [("k_place", "label")],
+                  {"k_place_found": "label", "k_space": "space", "k_px": "x_coord", "k_py": "y_coord"})
+    if any_of("add_location"):
+        d = has(d, look.coordinates, [("x_coord", "x_coord"), ("y_coord", "y_coord")], "k_taken")
+    if any_of("fly_drone"):
+        d = fetch(d, look.locations, [("k_hover", "label")], {"k_hx": "x_coord", "k_hy": "y_coord"})
+        d = fetch(d, look.locations, [("k_base", "label")], {"k_bx": "x_coord", "k_by": "y_coord"})
+        d = fetch(d, look.occupancy, [("k_place", "label")], {"k_occ": "occupied"})
+    return d.withColumns({flag: F.coalesce(c(flag), F.lit(False)) for flag in flags})
+
+
+# More packages than any drone holds.
+BEYOND_CAPACITY = 1 << 40
+
+
+def settle_room(d: DataFrame, ops: list[str]) -> DataFrame:
+    """Set ``sure`` on flights and loads that have room whatever earlier commands do.
+
+    A flight has room if the drones at its destination now, plus every earlier pending arrival at its
+    largest possible size, plus its own largest size, fit the space. A load has room if the packages
+    aboard now plus every earlier pending load on the drone, and itself, fit the capacity; purchases
+    only lower the load. Once sure, a command stays sure and no longer reads the shared counter: later
+    commands may change the counter before it is judged.
     """
     op = c("op")
-    joins = (
-        d.where(op == "join_swarm")
-        .groupBy(c("id").alias("j_id"), c("swarm_leader_tag").alias("j_tag")).agg(F.count(F.lit(1)).alias("n"))
-    )
-    d = fetch(d, joins, [("id", "j_id"), ("k_tag", "j_tag")], {"k_joins": "n"})
-    d = d.withColumn("k_size", F.when(op == "fly_drone", 1 + F.coalesce(c("k_followers"), F.lit(0))
-                                      + F.coalesce(c("k_joins"), F.lit(0))))
-    arrival_place = F.when(op == "fly_drone", c("destination")).when(op == "add_drone", c("k_base"))
-    arrival_size = F.when(op == "fly_drone", c("k_size")).when(op == "add_drone", F.lit(1))
-    before = Window.partitionBy("k_arrive").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("k_arrive", arrival_place).withColumn("k_arrive_n", arrival_size)
-    d = d.withColumn("k_earlier", F.when(c("k_arrive").isNotNull(),
-                                         F.coalesce(F.sum("k_arrive_n").over(before), F.lit(0))))
-    fits = (F.coalesce(c("k_occ"), F.lit(0)) + c("k_earlier") + c("k_size")) <= c("k_space")
-    d = d.withColumn("k_fly_fits", (op == "fly_drone") & F.coalesce(fits, F.lit(False)))
-    upto = Window.partitionBy("k_load_drone").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    d = d.withColumn("k_load_drone", F.when(op == "load_drone", F.concat_ws("|", c("id"), c("tag").cast("string"))))
-    loaded = F.sum(F.when(op == "load_drone", F.greatest(c("more_packages"), F.lit(0))).cast("bigint")).over(upto)
-    load_fits = (F.coalesce(c("k_aboard"), F.lit(0)) + loaded) <= c("k_cap")
-    return d.withColumn("k_load_fits", (op == "load_drone") & F.coalesce(load_fits, F.lit(False)))
+    sure = c("sure")
+    if "fly_drone" in ops:
+        joins = (
+            d.where(op == "join_swarm")
+            .groupBy(c("id").alias("j_id"), c("swarm_leader_tag").alias("j_tag")).agg(F.count(F.lit(1)).alias("n"))
+        )
+        d = fetch(d, joins, [("id", "j_id"), ("k_tag", "j_tag")], {"k_joins": "n"})
+        size = 1 + _n("k_followers") + _n("k_joins")
+        arrivals = d.where(op == "fly_drone").select(c("destination").alias("place"), "seq", size.alias("n"))
+        if "add_drone" in ops:
+            new = d.where(op == "add_drone")
+            arrivals = arrivals.unionByName(new.where(_has("k_base")).select(c("k_base").alias("place"), "seq",
+                                                                             F.lit(1).cast("long").alias("n")))
+            # A drone of a service that is itself still pending arrives at one of the bases asked for it.
+            bases = d.where(op == "add_service").select(c("id").alias("s_id"), c("home_base").alias("place")).distinct()
+            arrivals = arrivals.unionByName(new.where(~_has("k_base")).join(bases, c("id") == c("s_id"))
+                                            .select("place", "seq", F.lit(1).cast("long").alias("n")))
+        total = running_sum(arrivals, "place", "seq", "n", "total")
+        d = fetch(d, total, [("seq", "seq"), ("destination", "place")], {"k_arrivals": "total"})
+        sure = sure | ((op == "fly_drone") & (_n("k_occ") + c("k_arrivals") <= c("k_space")))
+    if "load_drone" in ops:
+        # A drone added again may hold less, so nothing after it is sure.
+        packages = F.when(op == "add_drone", F.lit(BEYOND_CAPACITY)).otherwise(F.greatest(c("more_packages"), F.lit(0)))
+        loads = d.where(op.isin("load_drone", "add_drone")).select(
+            F.concat_ws("|", "id", "tag").alias("drone"), "seq", packages.cast("long").alias("n"))
+        total = running_sum(loads, "drone", "seq", "n", "total")
+        d = fetch(d, total, [("seq", "seq")], {"k_loads": "total"})
+        sure = sure | ((op == "load_drone") & (_n("k_aboard") + c("k_loads") <= c("k_cap")))
+    return d.withColumn("sure", F.coalesce(sure, F.lit(False)))
 
 
 @dataclass
@@ -350,13 +391,13 @@ class StartFunding(Command):
 
     def entries(self):
         return [entry(res("owner", "owner"), "r"), entry(res("restaurant", "long_name"), "r"),
-                entry(res("funder", "long_name"), "w")]
+                entry(res("funder", "long_name"), "a")]
 
     def guards(self):
         return [(c("k_owner"), "not_an_owner"), (_has("k_restaurant"), "no_restaurant")]
 
     def effects(self, ok, look, out):
-        out.restaurants.append(ok.select("long_name", F.lit(0).cast("bigint").alias("spent_delta"),
+        out.restaurants.append(ok.select("seq", "long_name", F.lit(0).cast("bigint").alias("spent_delta"),
                                          F.lit(True).alias("funder_set"), c("owner").alias("funder")))
 
 
@@ -429,10 +470,11 @@ class JoinSwarm(Command):
     name, changes = "join_swarm", ("drones",)
 
     def entries(self):
-        return [entry(res("drone", "id", "tag"), "r"), entry(res("drone", "id", "swarm_leader_tag"), "r"),
+        # The leader's flights move the joiner, so whatever reads the joiner waits for the join.
+        return [entry(res("drone", "id", "tag"), "w"), entry(res("drone", "id", "swarm_leader_tag"), "r"),
                 entry(res("drone_pilot", "id", "tag"), "w"), entry(res("drone_pilot", "id", "swarm_leader_tag"), "r"),
                 entry(res("followers", "id", "tag"), "r"), entry(res("swarm", "id", "tag"), "w"),
-                entry(res("followers", "id", "swarm_leader_tag"), "w"), entry(res("flies", "k_dpilot"), "a")]
+                entry(res("followers", "id", "swarm_leader_tag"), "a"), entry(res("flies", "k_dpilot"), "a")]
 
     def guards(self):
         return [(_has("k_drone") & _has("k_leader") & (c("tag") != c("swarm_leader_tag")), "drones_missing_or_same"),
@@ -466,7 +508,7 @@ class LoadDrone(Command):
     def entries(self):
         return [entry(res("drone", "id", "tag"), "r"), entry(res("service", "id"), "r"),
                 entry(res("ingredient", "barcode"), "r"),
-                when_ok(~c("k_load_fits"), entry(res("aboard", "id", "tag"), "r")),
+                when_ok(~c("sure"), entry(res("aboard", "id", "tag"), "r")),
                 entry(res("aboard", "id", "tag"), "a"), entry(res("payload", "id", "tag", "barcode"), "w"),
                 entry(res("carried", "barcode"), "a")]
 
@@ -474,7 +516,7 @@ class LoadDrone(Command):
         total = _n("k_aboard").cast("bigint") + c("more_packages")
         return [(_has("k_drone"), "no_drone"), (c("k_ingredient"), "no_ingredient"),
                 (c("k_hover") == c("k_base"), "not_at_home_base"), (c("more_packages") > 0, "bad_amount"),
-                (total <= c("k_cap"), "over_capacity")]
+                (c("sure") | (total <= c("k_cap")), "over_capacity")]
 
     def effects(self, ok, look, out):
         out.payload.append(ok.select("id", "tag", "barcode", c("more_packages").cast("bigint").alias("qty_delta"),
@@ -504,7 +546,7 @@ class FlyDrone(Command):
                 entry(res("followers", "id", "tag"), "r"), entry(res("location", "destination"), "r"),
                 entry(res("location", "k_hover"), "r"), entry(res("service", "id"), "r"),
                 entry(res("location", "k_base"), "r"),
-                when_ok(~c("k_fly_fits"), entry(res("occupancy", "destination"), "r")),
+                when_ok(~c("sure"), entry(res("occupancy", "destination"), "r")),
                 entry(res("occupancy", "destination"), "a"), entry(res("occupancy", "k_hover"), "a")]
 
     @staticmethod
@@ -522,7 +564,7 @@ class FlyDrone(Command):
         size = 1 + _n("k_followers")
         return [(_has("k_drone") & _has("k_dpilot"), "not_piloted"), (_has("k_place_found"), "no_destination"),
                 (c("destination") != c("k_hover"), "already_there"), (lowest >= need, "not_enough_fuel"),
-                (_n("k_occ") + size <= c("k_space"), "no_space")]
+                (c("sure") | (_n("k_occ") + size <= c("k_space")), "no_space")]
 
     def effects(self, ok, look, out):
         spent = -_out_fuel()
@@ -548,7 +590,7 @@ class PurchaseIngredient(Command):
         amount = c("quantity").cast("bigint") * c("k_price")
         out.payload.append(ok.select("id", "tag", "barcode", (-c("quantity")).cast("bigint").alias("qty_delta"),
                                      null_i().alias("new_price"), F.lit(True).alias("sale")))
-        out.restaurants.append(ok.select("long_name", amount.alias("spent_delta"),
+        out.restaurants.append(ok.select("seq", "long_name", amount.alias("spent_delta"),
                                          F.lit(False).alias("funder_set"), null_s().alias("funder")))
         out.drones.append(drone_change(ok, c("id"), c("tag"), sales=amount))
 

@@ -15,16 +15,19 @@ from hoverfleet.schema import STATE_TABLES
 from hoverfleet.session import output_path, publish
 from hoverfleet.sources.state import read_command_log, read_state, table_path
 
-DEAD_LETTERS = ("dead_letters",)
+DEAD_LETTERS = "dead_letters"
 
 
-def append_dead_letters(spark: SparkSession, outcomes: DataFrame, source: str) -> DataFrame:
-    """Append rejected commands with their reason to the dead-letter table."""
+def write_dead_letters(spark: SparkSession, outcomes: DataFrame, source: str, run: str) -> None:
+    """Add a run's rejected commands, with their reasons, to the dead-letter table.
+
+    Each run has one folder there, which a repeat of the run replaces, so a stop before or during the
+    write loses nothing and a repeat adds nothing twice.
+    """
     rejected = outcomes.where(~F.col("accepted")).select(
         "seq", "op", "issued_at", "reason", F.lit(source).alias("source"), F.current_timestamp().alias("recorded_at")
     )
-    rejected.write.mode("append").parquet(output_path(spark, *DEAD_LETTERS))
-    return rejected
+    rejected.write.mode("overwrite").parquet(output_path(spark, DEAD_LETTERS, f"run={run}"))
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, ops: tuple[str, ...] | None) -> str:
@@ -46,7 +49,7 @@ def input_fingerprint(spark: SparkSession, data_dir: str, ops: tuple[str, ...] |
 def run_log(spark: SparkSession, data_dir: str, ops: tuple[str, ...] | None, name: str,
             folder: str | None = None) -> RunResult:
     """Apply the log of ``data_dir`` (only ``ops`` if given) to its state; write the tables the
-    commands change, and the rejected commands of a newly finished run as dead letters."""
+    commands change, and the rejected commands as dead letters."""
     state = read_state(spark, data_dir)
     key = "all" if ops is None else "-".join(ops)
     folder = folder or output_path(spark, "command_runs", f"{key}-{input_fingerprint(spark, data_dir, ops)}")
@@ -54,8 +57,7 @@ def run_log(spark: SparkSession, data_dir: str, ops: tuple[str, ...] | None, nam
     changed = STATE_TABLES if ops is None else sorted({t for o in ops for t in COMMANDS[o].changes})
     for t in changed:
         publish(spark, result.state[t], "commands", name, "state", t)
-    if result.new_rounds > 0 or result.rounds == 0:
-        append_dead_letters(spark, result.outcomes, name)
+    write_dead_letters(spark, result.outcomes, key, folder.rstrip("/").rsplit("/", 1)[-1])
     return result
 
 
@@ -162,7 +164,7 @@ def apply_command_log_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_commands_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the whole log and return its rejected commands, as appended to the dead letters."""
+    """Apply the whole log and return its rejected commands, as written to the dead letters."""
     outcomes = run_log(spark, data_dir, None, "dead_letter_commands").outcomes
     return outcomes.where(~F.col("accepted")).select("seq", "op", "issued_at", "reason")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,8 +81,9 @@ def restore_state(spark: SparkSession, name: str) -> State:
     return read_state(spark, output_path(spark, "snapshots", name))
 
 
-def restore_state_snapshot_query(spark: SparkSession, data_dir: str, name: str = "initial") -> DataFrame:
+def restore_state_snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot the state, restore all ten tables from the snapshot and count the restored rows."""
+    name = f"initial-{uuid.uuid4().hex[:12]}"
     snapshot_state(spark, read_state(spark, data_dir), name)
     restored = restore_state(spark, name)
     return reduce(DataFrame.unionByName, [
@@ -91,7 +93,7 @@ def restore_state_snapshot_query(spark: SparkSession, data_dir: str, name: str =
 
 
 def publish_reports(spark: SparkSession, state: State, folder: tuple[str, ...] = ("reports",)) -> DataFrame:
-    """Write each of the six reports as a table, replacing earlier versions; return row counts."""
+    """Write each of the six reports as a table; return row counts."""
     counts = []
     for name, report in REPORTS.items():
         written = publish(spark, report(state), *folder, name)

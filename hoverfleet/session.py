@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,8 +59,13 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 
 def publish(spark: SparkSession, df: DataFrame, *parts: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write ``df`` as a table under the output folder, replacing any earlier version, and read it back."""
-    path = output_path(spark, *parts)
+    """Write ``df`` as a new version of a table under the output folder, and read it back.
+
+    Each version has a folder of its own, named by time so that the newest sorts last. Results that
+    still read an earlier version stay valid.
+    """
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    path = output_path(spark, *parts, version)
     write_table(df, path, partition_by)
     return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
 

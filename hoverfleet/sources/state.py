@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hoverfleet.schema import COMMAND_LOG_SCHEMA, ROW_CAPTURES_SCHEMA, STATE_SCHEMAS, STATE_TABLES
 
@@ -17,10 +16,8 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one state table with its declared schema, casting any drifted column type."""
-    schema = STATE_SCHEMAS[table]
-    df = spark.read.parquet(table_path(data_dir, table))
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read one state table with its declared schema."""
+    return spark.read.schema(STATE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_state(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = STATE_TABLES) -> State:
