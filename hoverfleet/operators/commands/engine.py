@@ -2,7 +2,8 @@
 
 Each round: every pending command lists its resources; a command is ready when no earlier
 pending command conflicts with it on any resource (a read conflicts with an earlier overwrite or
-addition, an addition with an earlier read or overwrite, an overwrite with any earlier access).
+addition, an addition with an earlier read or overwrite, an overwrite with any earlier access; flights
+that queue for room at one place are judged together, in order).
 Ready commands cannot see each other's effects in a serial run, so all of them are judged
 against the round's starting state and their effects applied together. The earliest pending
 command is always ready, so every round makes progress. Each round's state, outcomes and a
@@ -20,7 +21,15 @@ from pyspark.sql import functions as F
 
 from hoverfleet.operators.commandlog import argument_problem, dedupe_command_log
 from hoverfleet.operators.commands.frames import Lookups
-from hoverfleet.operators.commands.ops import COMMANDS, Effects, context, entries_of, reasons_of, settle_room
+from hoverfleet.operators.commands.ops import (
+    COMMANDS,
+    Effects,
+    admit_flights,
+    context,
+    entries_of,
+    reasons_of,
+    settle_room,
+)
 from hoverfleet.schema import STATE_SCHEMAS, STATE_TABLES
 from hoverfleet.sources.state import State
 
@@ -45,7 +54,7 @@ def ready_flags(pending: DataFrame, entries: DataFrame) -> DataFrame:
     firsts = entries.groupBy("res").agg(
         F.min(F.when(F.col("mode") == "w", F.col("seq"))).alias("fw"),
         F.min(F.when(F.col("mode") == "a", F.col("seq"))).alias("fa"),
-        F.min(F.when(F.col("mode") == "r", F.col("seq"))).alias("fr"),
+        F.min(F.when(F.col("mode").isin("r", "q"), F.col("seq"))).alias("fr"),
     )
     s, m = F.col("seq"), F.col("mode")
 
@@ -53,7 +62,7 @@ def ready_flags(pending: DataFrame, entries: DataFrame) -> DataFrame:
         return F.coalesce(F.col(col) < s, F.lit(False))
 
     conflict = (
-        ((m == "r") & (before("fw") | before("fa")))
+        (m.isin("r", "q") & (before("fw") | before("fa")))
         | ((m == "a") & (before("fw") | before("fr")))
         | ((m == "w") & (before("fw") | before("fa") | before("fr")))
     )
@@ -231,6 +240,8 @@ class CommandRun:
                 ready_flags(ctx, entries_of(ctx, ops_left, look))
                 .withColumn("reason", F.when(F.col("ready"), reasons_of(ops_left)))
             )
+            if "fly_drone" in ops_left:
+                judged = self._keep(admit_flights(judged))
             accepted = F.col("ready") & F.col("reason").isNull()
             kinds = judged.groupBy("op").agg(F.max(accepted).alias("accepted"), F.min("ready").alias("done"),
                                              F.max("ready").alias("ready")).collect()

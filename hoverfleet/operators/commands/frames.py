@@ -52,8 +52,8 @@ def res(kind: str, *parts: Column | str) -> Column:
     return F.concat(F.lit(kind + ":"), key)
 
 
-def entry(resource: Column, mode: str) -> Column:
-    return F.struct(resource.alias("res"), F.lit(mode).alias("mode"))
+def entry(resource: Column, mode: str | Column) -> Column:
+    return F.struct(resource.alias("res"), (F.lit(mode) if isinstance(mode, str) else mode).alias("mode"))
 
 
 def explode_entries(df: DataFrame, entries: list[Column]) -> DataFrame:

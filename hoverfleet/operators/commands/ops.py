@@ -3,7 +3,8 @@
 All pending commands of a round are first joined once with everything any guard needs from the
 state (:func:`context`); each command's resources and guards are then plain column expressions
 over that context. Resources name the facts a command reads ('r'), overwrites ('w') or changes
-by an amount that commutes with other such changes ('a'). Facts that only grow (labels, services
+by an amount that commutes with other such changes ('a'). Flights queue ('q') for room at their
+destination and are admitted together. Facts that only grow (labels, services
 and restaurants are never deleted) let a command that is already certain to fail declare
 nothing.
 """
@@ -158,6 +159,30 @@ def settle_room(d: DataFrame, ops: list[str]) -> DataFrame:
     return d.withColumn("sure", F.coalesce(sure, F.lit(False)))
 
 
+def admit_flights(judged: DataFrame) -> DataFrame:
+    """Decide which of the flights that pass every other guard find room, a whole queue at a time.
+
+    Nothing else changes the occupancy of a place while flights queue for it, so it only grows. Flights
+    are admitted in seq order while all before them are decided and fit. One that would not fit even
+    after the admitted ones alone is rejected. The rest wait: they are no longer ``ready``.
+    """
+    queued = (c("op") == "fly_drone") & ~c("sure") & (~c("ready") | c("reason").isNull())
+    size = F.when(c("ready"), 1 + _n("k_followers")).otherwise(F.lit(BEYOND_CAPACITY))
+    queue = judged.where(queued).select(
+        c("destination").alias("place"), "seq", size.alias("n"), (c("k_space") - _n("k_occ")).alias("room"))
+    queue = running_sum(queue, "place", "seq", "n", "total").withColumn(
+        "fits", F.coalesce(c("total") <= c("room"), F.lit(False)))
+    taken = queue.groupBy(c("place").alias("p")).agg(F.max(F.when(c("fits"), c("total"))).alias("taken"))
+    turn = F.when(c("fits"), "admitted").when(F.coalesce(_n("taken") + c("n") > c("room"), F.lit(True)), "full")
+    verdicts = queue.join(taken, c("place") == c("p")).select("seq", turn.otherwise("waits").alias("turn"))
+    d = fetch(judged, verdicts, [("seq", "seq")], {"turn": "turn"})
+    waits = F.coalesce(c("turn") == "waits", F.lit(False))
+    return d.withColumns({
+        "ready": c("ready") & ~waits,
+        "reason": F.when(c("ready") & (c("turn") == "full"), F.lit("no_space")).otherwise(c("reason")),
+    }).drop("turn")
+
+
 @dataclass
 class Effects:
     """Row changes produced by the accepted commands of one round."""
@@ -546,8 +571,8 @@ class FlyDrone(Command):
                 entry(res("followers", "id", "tag"), "r"), entry(res("location", "destination"), "r"),
                 entry(res("location", "k_hover"), "r"), entry(res("service", "id"), "r"),
                 entry(res("location", "k_base"), "r"),
-                when_ok(~c("sure"), entry(res("occupancy", "destination"), "r")),
-                entry(res("occupancy", "destination"), "a"), entry(res("occupancy", "k_hover"), "a")]
+                entry(res("occupancy", "destination"), F.when(c("sure"), "a").otherwise("q")),
+                entry(res("occupancy", "k_hover"), "a")]
 
     @staticmethod
     def member_entries(flights: DataFrame, look: Lookups) -> DataFrame:
@@ -561,10 +586,8 @@ class FlyDrone(Command):
     def guards(self):
         need = _out_fuel().cast("bigint") + _back_fuel()
         lowest = F.least(c("k_fuel"), F.coalesce(c("k_min_ffuel"), c("k_fuel")))
-        size = 1 + _n("k_followers")
         return [(_has("k_drone") & _has("k_dpilot"), "not_piloted"), (_has("k_place_found"), "no_destination"),
-                (c("destination") != c("k_hover"), "already_there"), (lowest >= need, "not_enough_fuel"),
-                (c("sure") | (_n("k_occ") + size <= c("k_space")), "no_space")]
+                (c("destination") != c("k_hover"), "already_there"), (lowest >= need, "not_enough_fuel")]
 
     def effects(self, ok, look, out):
         spent = -_out_fuel()

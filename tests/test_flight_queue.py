@@ -1,0 +1,27 @@
+import datetime
+import tempfile
+
+from hoverfleet.operators.commands.engine import apply_commands
+from hoverfleet.schema import COMMAND_LOG_SCHEMA, STATE_SCHEMAS, STATE_TABLES
+from tests.serial_model import Model
+
+
+def test_flights_to_a_crowded_place_equal_serial(spark):
+    """Eight made-up drones want two places; one leaves in between, one lacks fuel, one leads another."""
+    rows = {t: [] for t in STATE_TABLES}
+    rows["locations"] = [("home", 0, 0, 50), ("small", 3, 0, 3)]
+    rows["delivery_services"] = [("s", "s", "home", "m")]
+    rows["drones"] = [("s", n, 1 if n == 3 else 500, 9, 0, "p", None, None, "home") for n in range(1, 9)]
+    rows["drones"].append(("s", 9, 500, 9, 0, None, "s", 2, "home"))
+    state = {t: spark.createDataFrame(rows[t], STATE_SCHEMAS[t]) for t in STATE_TABLES}
+    flights = [(1, "small"), (3, "small"), (2, "small"), (4, "small"), (5, "small"), (1, "home"), (6, "small"),
+               (7, "small"), (2, "home"), (8, "small"), (4, "small")]
+    blank = dict.fromkeys(COMMAND_LOG_SCHEMA.fieldNames())
+    log = [blank | dict(seq=i, op="fly_drone", issued_at=datetime.datetime(2026, 3, 5), id="s", tag=tag, destination=to)
+           for i, (tag, to) in enumerate(flights)]
+    run = apply_commands(spark, state, spark.createDataFrame([tuple(r.values()) for r in log], COMMAND_LOG_SCHEMA),
+                         tempfile.mkdtemp(prefix="queue-", dir="/tmp"))
+    model = Model({t: [r.asDict() for r in state[t].collect()] for t in STATE_TABLES})
+    assert {r.seq: r.accepted for r in run.outcomes.collect()} == model.apply(log)
+    left = [str(r.asDict()) for r in run.state["drones"].collect()]
+    assert sorted(left) == sorted(map(str, model.rows("drones")))
