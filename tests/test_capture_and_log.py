@@ -38,7 +38,7 @@ def test_log_queries_match_sql(spark, request, which, name, fn, sql):
 
 def test_late_commands_across_ranges(spark, monkeypatch, odd):
     from hoverfleet.operators import scan
-    monkeypatch.setattr(scan, "ROWS_PER_RANGE", 500)
+    monkeypatch.setattr(scan, "SPAN", 500)
     assert_same(commandlog.late_commands_query(spark, odd), odd, commandlog.LATE_COMMANDS_SQL)
 
 

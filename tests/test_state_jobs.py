@@ -30,7 +30,7 @@ def test_load_fleet_state_counts_and_keys(spark, request, which):
 
 
 def test_snapshot_restores_multisets(spark, odd):
-    rows = {r.table_name: r.rows for r in state_jobs.restore_state_snapshot_query(spark, odd, "odd-test").collect()}
+    rows = {r.table_name: r.rows for r in state_jobs.restore_state_snapshot_query(spark, odd).collect()}
     original = read_state(spark, odd)
     restored = state_jobs.restore_state(spark, "odd-test")
     for t in STATE_TABLES:
