@@ -81,9 +81,9 @@ def restore_state(spark: SparkSession, name: str) -> State:
     return read_state(spark, output_path(spark, "snapshots", name))
 
 
-def restore_state_snapshot_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_state_snapshot_query(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """Snapshot the state, restore all ten tables from the snapshot and count the restored rows."""
-    name = f"initial-{uuid.uuid4().hex[:12]}"
+    name = name or f"initial-{uuid.uuid4().hex[:12]}"
     snapshot_state(spark, read_state(spark, data_dir), name)
     restored = restore_state(spark, name)
     return reduce(DataFrame.unionByName, [
