@@ -2,20 +2,20 @@
 
 A document's set holds its different runs of five words. Its sketch is a row of minhashes, read in
 ``TREES`` orders that each begin elsewhere. Documents whose orders agree in a long enough prefix
-share a region of that tree. Where a region is crowded, a longer prefix is asked for, so regions
-stay small however many copies there are. Within a region sketches tell which documents could be
-similar; only for those are whole sets compared. Links lead to components, whose smallest document
-stays.
+share a region of that tree. Where a region is crowded, longer prefixes and a comparison with the
+document that most others resemble link most of its members; those still apart are then compared with
+the whole region, block by block. Sketches tell which documents could be similar; only for those are
+whole sets compared. Links lead to components, whose smallest document stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoverfleet.llm.bpe import chunks
@@ -83,29 +83,75 @@ def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), found], names=["doc", "shingles"])
 
 
-def in_parts(rows: DataFrame) -> DataFrame:
+def count_parts(docs: Column, shingles: Column) -> Column:
+    """Into how many parts to cut so many documents, so that a task can hold two of them."""
+    return F.greatest(F.ceil(2 * docs / ROOM), F.ceil(2 * shingles / ROOM_SHINGLES), F.lit(1)).cast("long")
+
+
+def numbers_below(n: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+
+
+def in_parts(rows: DataFrame, anchor: str = "doc") -> DataFrame:
     """``rows`` (region, doc, n) with each region cut into parts that a task can hold, by the document's hash.
 
-    The region's first document joins every part, so that parts of one cluster stay linked.
+    The region's smallest ``anchor`` joins every part, so that parts of one cluster stay linked.
     """
-    sizes = rows.groupBy("region").agg(F.count("*").alias("docs"), F.sum("n").alias("shingles"), F.min("doc").alias("anchor")).where("docs > 1")
+    sizes = rows.groupBy("region").agg(F.count("*").alias("docs"), F.sum("n").alias("shingles"), F.min(anchor).alias("first")).where("docs > 1")
     fits = (F.col("docs") <= ROOM) & (F.col("shingles") <= ROOM_SHINGLES)
-    parts = F.greatest(F.ceil(2 * F.col("docs") / ROOM), F.ceil(2 * F.col("shingles") / ROOM_SHINGLES)).cast("long")
-    sizes = sizes.withColumn("parts", F.when(fits, F.lit(1).cast("long")).otherwise(parts))
+    sizes = sizes.withColumn("parts", F.when(fits, F.lit(1).cast("long")).otherwise(count_parts(F.col("docs"), F.col("shingles"))))
     part = lambda k: F.xxhash64("region", k.cast("long")).alias("region")
     own = rows.join(sizes, "region").select(part(F.pmod(F.xxhash64("doc"), F.col("parts"))), "doc")
-    anchors = sizes.where("parts > 1").select("region", "anchor", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    return own.unionByName(anchors.select(part(F.col("part")), F.col("anchor").alias("doc"))).distinct()
+    anchors = sizes.where("parts > 1").select("region", "first", numbers_below("parts").alias("part"))
+    return own.unionByName(anchors.select(part(F.col("part")), F.col("first").alias("doc"))).distinct()
+
+
+def around_hubs(crowded: list[DataFrame]) -> DataFrame:
+    """The documents of crowded regions, each with its region's hub: region, doc.
+
+    ``crowded`` has the crowded regions for each length of prefix. An original agrees with most of its
+    copies in every minhash, so it lies in more crowded regions than they do: that makes it the hub.
+    """
+    stays = reduce(DataFrame.unionByName, [rows.select("doc") for rows in crowded]).groupBy("doc").agg(F.count("*").alias("stays"))
+    hubs = crowded[0].join(stays, "doc").groupBy("region").agg(F.max(F.struct("stays", "doc"))["doc"].alias("hub"))
+    own = crowded[0].join(hubs, "region").select(F.col("hub").alias("region"), "hub", "doc", "n").distinct()
+    return in_parts(own, "hub")
+
 
+def still_apart(crowded: DataFrame, roots: DataFrame) -> DataFrame:
+    """Blocks in which all documents of a crowded region meet that are not connected yet: region, doc, root, few.
 
-def find_regions(sketches: DataFrame) -> DataFrame:
+    Each part of those outside the region's largest component (``few``) meets each part of the region.
+    """
+    root = F.coalesce("root", "doc").alias("root")
+    rows = crowded.join(roots.withColumnRenamed("node", "doc"), "doc", "left").select("region", "doc", "n", root)
+    counts = rows.groupBy("region", "root").agg(F.count("*").alias("docs"), F.sum("n").alias("shingles"))
+    sizes = counts.groupBy("region").agg(
+        F.count("*").alias("roots"), F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"), F.max(F.struct("docs", "shingles", "root")).alias("most")
+    ).where("roots > 1").select(
+        "region", F.col("most.root").alias("most"), count_parts(F.col("docs"), F.col("shingles")).alias("parts"),
+        count_parts(F.col("docs") - F.col("most.docs"), F.col("shingles") - F.col("most.shingles")).alias("few_parts"),
+    )
+    rows = rows.join(sizes, "region").withColumns({
+        "part": F.pmod(F.xxhash64("doc"), F.col("parts")), "few_part": F.pmod(F.xxhash64("doc"), F.col("few_parts")),
+    })
+    block = lambda few_part, part: F.xxhash64("region", few_part, part).alias("region")
+    every = rows.select("*", numbers_below("few_parts").alias("k")).select(block("k", "part"), "doc", "root", F.lit(False).alias("few"))
+    few = rows.where("root <> most").select("*", numbers_below("parts").alias("k")).select(block("few_part", "k"), "doc", "root", F.lit(True).alias("few"))
+    return every.unionByName(few)
+
+
+def find_regions(sketches: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The regions, of two documents or more, in which each document lies: region, doc.
 
+    Also the regions of the shortest prefix that are too crowded to compare all their documents at
+    once (region, doc, n), or None.
+
     A crowded region gives way to those of longer prefixes. The first documents of these, and the
     documents that a longer prefix leaves alone, form one more region: their common prefix is the
     longest that they have.
     """
-    spark, found = sketches.sparkSession, []
+    spark, found, crowds = sketches.sparkSession, [], []
     twice = F.concat("sketch", "sketch")
     every = F.array(*[F.struct(F.lit(t).alias("tree"), F.lit(None).cast("long").alias("parent")) for t in range(TREES)])
     open_ = sketches.select("doc", "n", "sketch", every.alias("trees"))
@@ -124,22 +170,29 @@ def find_regions(sketches: DataFrame) -> DataFrame:
         left = placed.where("crowded")
         if left.isEmpty():
             break
+        crowds.append(left.select("region", "doc", "n"))
         trees = left.groupBy("doc").agg(F.collect_list(F.struct("tree", F.col("region").alias("parent"))).alias("trees"))
         open_ = sketches.select("doc", "n", "sketch").join(trees, "doc")
     else:
         # All minhashes agree: the sets are nearly equal.
         found.append(in_parts(left.select("region", "doc", "n")))
-    return reduce(DataFrame.unionByName, found)
+    if crowds:
+        found.append(around_hubs(crowds))
+    return reduce(DataFrame.unionByName, found), crowds[0] if crowds else None
 
 
-def agreements(sketches: np.ndarray) -> np.ndarray:
-    """How many minhashes each pair of rows shares."""
-    same = np.zeros((len(sketches), len(sketches)), np.uint8)
-    for column in sketches.T:
-        same += column[:, None] == column
+def agreements(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many minhashes each row of ``sketches`` shares with each of ``others``."""
+    same = np.zeros((len(sketches), len(others)), np.uint8)
+    for column, other in zip(sketches.T, others.T):
+        same += column[:, None] == other
     return same
 
 
+def read_sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(table.num_rows, MINHASHES)
+
+
 def could_link(similarity: float) -> int:
     """Shared minhashes that a pair of this similarity falls short of once in 100,000 times or less."""
     return int(MINHASHES * similarity - 4.5 * (MINHASHES * similarity * (1 - similarity)) ** 0.5)
@@ -181,14 +234,20 @@ def link_documents(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFr
     spark, least = docs.sparkSession, could_link(percent / 100)
 
     def screen(table: pa.Table) -> pa.Table:
-        rows = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint32).reshape(table.num_rows, MINHASHES)
-        root, docs = local_roots(agreements(rows) >= least), table["doc"].to_numpy()
+        rows = read_sketches(table)
+        root, docs = local_roots(agreements(rows, rows) >= least), table["doc"].to_numpy()
         # Named by its members, so that a cluster found in many trees is compared once.
         names = np.zeros(len(root), np.uint64)
         np.add.at(names, root, mix(docs.astype(np.uint64)))
         shared = np.bincount(root, minlength=len(root))[root] > 1
         return pa.table({"region": names[root][shared].view(np.int64), "doc": docs[shared]})
 
+    def screen_apart(table: pa.Table) -> pa.Table:
+        rows, few, root = read_sketches(table), table["few"].to_numpy(), table["root"].to_numpy()
+        near = (agreements(rows[few], rows[~few]) >= least) & (root[few][:, None] != root[~few])
+        met = np.concatenate([np.flatnonzero(few)[near.any(axis=1)], np.flatnonzero(~few)[near.any(axis=0)]])
+        return screen(table.take(met[np.unique(table["doc"].to_numpy()[met], return_index=True)[1]]))
+
     def confirm(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc")
         members = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
@@ -198,12 +257,20 @@ def link_documents(docs: DataFrame, sketches: DataFrame, percent: int) -> DataFr
         ids = table["doc"].to_numpy()
         return pa.table({"a": ids[moved], "b": ids[root[moved]]})
 
-    near = find_regions(sketches).join(sketches.select("doc", "sketch"), "doc").groupBy("region").applyInArrow(screen, "region long, doc long").distinct()
-    near = materialize(spark, near, "forest-near")
-    ids = near.select("doc").distinct()
-    ids = F.broadcast(ids) if ids.count() <= FEW else ids
-    own = docs.join(ids, "doc", "left_semi").mapInArrow(sets, "doc long, shingles binary")
-    return near.join(own, "doc").groupBy("region").applyInArrow(confirm, "a long, b long")
+    def compare(regions: DataFrame, screened: Callable[[pa.Table], pa.Table]) -> DataFrame:
+        near = regions.join(sketches.select("doc", "sketch"), "doc").groupBy("region").applyInArrow(screened, "region long, doc long").distinct()
+        near = materialize(spark, near, "forest-near")
+        ids = near.select("doc").distinct()
+        ids = F.broadcast(ids) if ids.count() <= FEW else ids
+        own = docs.join(ids, "doc", "left_semi").mapInArrow(sets, "doc long, shingles binary")
+        return near.join(own, "doc").groupBy("region").applyInArrow(confirm, "a long, b long")
+
+    regions, crowded = find_regions(sketches)
+    links = compare(regions, screen)
+    if crowded is None:
+        return links
+    roots = connected_components(links)
+    return roots.toDF("a", "b").unionByName(compare(still_apart(crowded, roots), screen_apart))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:

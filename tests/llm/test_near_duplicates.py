@@ -67,6 +67,30 @@ def test_crowded_regions(spark, monkeypatch):
     check(spark, dict(enumerate(copies(120, 2000, 2, 2))), 80)
 
 
+def edited(words, spots, name):
+    """Made-up: ``words`` with one word changed at each of these places."""
+    return [f"{name}-{k}" if k in spots else w for k, w in enumerate(words)]
+
+
+def test_star_of_copies_around_a_late_original(spark, monkeypatch):
+    monkeypatch.setattr(nd, "ROOM", 20)
+    draw, base = random.Random(3), [f"w{k}" for k in range(400)]
+    # Each is about 0.88 similar to the original, and 0.78 to the other copies.
+    texts = {k: " ".join(edited(base, draw.sample(range(5, 395, 10), 5), f"x{k}")) for k in range(500)}
+    check(spark, texts | {9999: " ".join(base)}, 85)
+
+
+def test_crowded_region_with_several_originals(spark, monkeypatch):
+    monkeypatch.setattr(nd, "ROOM", 20)
+    draw, base = random.Random(4), [f"w{k}" for k in range(400)]
+    texts = {}
+    for n in range(4):
+        original = edited(base, range(5 + 100 * n, 65 + 100 * n, 10), f"o{n}")
+        texts |= {1000 * n + k: " ".join(edited(original, draw.sample(range(0, 400, 10), 5), f"x{n}-{k}")) for k in range(100)}
+        texts[9000 + n] = " ".join(original)
+    check(spark, texts, 85)
+
+
 def test_empty_table(spark):
     assert nd.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
