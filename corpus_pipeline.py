@@ -33,10 +33,11 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, with the character at which each token begins."""
+    """The token ids of every document, with the character at which each token begins and the text they decode to."""
     spec, ranks = bpe.read_tokenizer(bpe.vocabulary_path("byte_bpe_multi_50k.tiktoken"))
     encoded = bpe.encode_texts(docs.select("doc_id", "lang", "source", "text"), "text", spec, ranks)
-    return encoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    decoded = bpe.decode_texts(encoded.drop("text"), "ids", ranks)
+    return decoded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", "starts", F.col("decoded").cast("string").alias("decoded"))
 
 
 STAGES = [

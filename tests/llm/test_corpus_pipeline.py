@@ -30,3 +30,11 @@ def test_stages(spark):
     rows = decode_texts(ids, "ids", ranks).collect()
     assert len(rows) == sum(times.values())
     assert all(bytes(r["decoded"]).decode() == texts[r["doc_id"]] for r in rows)
+
+
+def test_encoding_gives_starts_and_decodes(spark):
+    texts = {1: "Plain words, twice: plain words.", 2: "日本語 é\n\n x", 3: ""}
+    docs = spark.createDataFrame([(d, "en", "web", t) for d, t in texts.items()], "doc_id long, lang string, source string, text string")
+    rows = corpus_pipeline.encode(spark, docs, "").collect()
+    assert {r["doc_id"]: r["decoded"] for r in rows} == texts
+    assert all(len(r["starts"]) == r["n_tokens"] and r["starts"][:1] in ([0], []) for r in rows)
