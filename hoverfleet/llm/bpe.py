@@ -76,6 +76,8 @@ def read_tokenizer(path: str) -> tuple[str, dict[bytes, int] | None]:
 class Encoder:
     """Encodes arrays of texts; ``spec`` is a tokenizers file as JSON. Special tokens are ordinary text."""
 
+    remembered = REMEMBERED
+
     def __init__(self, spec: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the executor has given this worker one core
         from tokenizers import Tokenizer
@@ -113,7 +115,7 @@ class Encoder:
         numbers[numbers < 0] = np.arange(len(self.known), len(self.known) + len(new))
         both = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded), np.int32, int(sizes.sum()))])
         sizes = np.concatenate([self.sizes, sizes])
-        if len(self.known) < REMEMBERED:
+        if len(self.known) < self.remembered:
             self.known.update(zip(new, range(len(self.known), len(sizes))))
             self.flat, self.sizes = both, sizes
         return both, sizes, numbers

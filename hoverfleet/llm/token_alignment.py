@@ -27,6 +27,8 @@ from hoverfleet.session import materialize
 #: Pairs with more than one in so many of all links are sent to every worker: fewer than this many.
 SHARES = 100_000
 SPACE = ord(" ")
+#: Text that is aligned at a time, and pieces that each of a worker's two encoders remembers.
+CHUNK_BYTES, REMEMBERED = 1 << 20, 150_000
 
 
 class SentenceEncoder(Encoder):
@@ -111,7 +113,10 @@ def partners(first: Vocabulary, second: Vocabulary) -> np.ndarray:
 @lru_cache(1)
 def encoders(spec: str, model: bytes) -> tuple[Encoder, SentenceEncoder]:
     """The worker's own encoders, kept for its next tasks."""
-    return Encoder(spec), SentenceEncoder(model)
+    both = Encoder(spec), SentenceEncoder(model)
+    for encoder in both:
+        encoder.remembered = REMEMBERED
+    return both
 
 
 def same_bytes(ids: np.ndarray, counts: np.ndarray, words: Vocabulary, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -198,7 +203,7 @@ def align_texts(docs: DataFrame, key: str, text: str, spec: str, model: bytes) -
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *vocabularies, spec, model = shared.value
         aligner, row = Aligner(*vocabularies), TaskContext.get().partitionId() << 33
-        for batch in chunks(batches, 1):
+        for batch in chunks(batches, 1, CHUNK_BYTES):
             found = aligner.align(batch.column(1), spec, model)
             rows = pa.array(np.arange(row, row + batch.num_rows))
             row += batch.num_rows
