@@ -145,6 +145,8 @@ def arg_text_length(op: str, arg: str) -> int:
 
 ROW_CAPTURES_SCHEMA = _struct(("side", S), ("step_id", I), ("query_id", I), ("row_hash", S))
 
+RENAME_REQUESTS_SCHEMA = _struct(("kind", S), ("old_key", S), ("new_key", S))
+
 # Captured tables and the query id each carries in result captures.
 CAPTURE_QUERY_IDS: dict[int, str] = {
     10: "users",

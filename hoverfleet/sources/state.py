@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoverfleet.schema import COMMAND_LOG_SCHEMA, ROW_CAPTURES_SCHEMA, STATE_SCHEMAS, STATE_TABLES
+from hoverfleet.schema import COMMAND_LOG_SCHEMA, RENAME_REQUESTS_SCHEMA, ROW_CAPTURES_SCHEMA, STATE_SCHEMAS, STATE_TABLES
 
 State = dict[str, DataFrame]
 
@@ -32,6 +32,10 @@ def read_row_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ROW_CAPTURES_SCHEMA).parquet(table_path(data_dir, "row_captures"))
 
 
+def read_rename_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(RENAME_REQUESTS_SCHEMA).parquet(table_path(data_dir, "rename_requests"))
+
+
 def write_state(state: Mapping[str, DataFrame], folder: str) -> None:
     """Write every table of ``state`` to ``folder/<table>.parquet``."""
     for name in STATE_TABLES:
