@@ -188,12 +188,10 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
 )
 
 
-def foreign_key_orphans(state: State, fk: ForeignKey) -> DataFrame:
-    child = state[fk.child]
+def foreign_key_orphans(child: DataFrame, parent: DataFrame, fk: ForeignKey) -> DataFrame:
     if fk.child_filter:
         child = child.where(F.expr(fk.child_filter))
     child = child.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in fk.child_cols]))
-    parent = state[fk.parent]
     if fk.parent_filter:
         parent = parent.where(F.expr(fk.parent_filter))
     parent = parent.select([F.col(p).alias(c) for p, c in zip(fk.parent_cols, fk.child_cols)])
@@ -206,7 +204,7 @@ def foreign_key_orphans(state: State, fk: ForeignKey) -> DataFrame:
 
 def check_foreign_keys(state: State) -> DataFrame:
     """Child rows whose reference matches no parent; a reference with a NULL part is exempt."""
-    return _union([foreign_key_orphans(state, fk) for fk in FOREIGN_KEYS]).distinct()
+    return _union([foreign_key_orphans(state[fk.child], state[fk.parent], fk) for fk in FOREIGN_KEYS]).distinct()
 
 
 def _fk_sql(fk: ForeignKey) -> str:

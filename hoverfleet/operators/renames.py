@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hoverfleet.operators.chains import broken_chains
 from hoverfleet.operators.integrity import FOREIGN_KEYS
 from hoverfleet.schema import text_length
 from hoverfleet.session import checkpoint_dir, publish
@@ -70,27 +71,16 @@ def judge_renames(requests: DataFrame, state: State) -> DataFrame:
     checkpoint_dir(requests.sparkSession)
     judged = _first_reasons(requests, state).checkpoint()
     used = _tagged(lambda k: _cells(state, k).select(F.col("cell").alias("new_key"))).withColumn("used", F.lit(True))
-    # A chain is open while its last name belongs to a key that is itself to be renamed.
-    open_chains = judged.where("reason IS NULL").join(used, ["kind", "new_key"], "left").select(
-        "kind", "old_key", F.col("new_key").alias("last"), F.when(F.col("used").isNull(), True).alias("free"))
-    left = None
-    while True:
-        ahead = open_chains.select("kind", F.col("old_key").alias("last"), F.col("last").alias("next"), F.col("free").alias("next_free"), F.lit(True).alias("leaves"))
-        joined = open_chains.join(ahead, ["kind", "last"], "left")
-        # Each round follows chains twice as far as the one before.
-        open_chains = joined.select(
-            "kind", "old_key", F.when(F.col("free").isNull() & F.col("leaves"), F.col("next")).otherwise(F.col("last")).alias("last"),
-            F.when(F.col("free").isNotNull(), F.col("free")).when(F.col("leaves"), F.col("next_free")).otherwise(False).alias("free"),
-        ).checkpoint()
-        still = open_chains.where("free IS NULL").count()
-        if still == left or not still:
-            break
-        left = still
-    # What is still open after a round without news goes in rings.
-    refused = open_chains.where("NOT free").select("kind", "old_key", F.lit("name_in_use").alias("blocked"))
-    alone = F.col("reason").isNull()
-    return judged.where(~alone).unionByName(
-        judged.where(alone).join(refused, ["kind", "old_key"], "left").select("kind", "old_key", "new_key", F.col("blocked").alias("reason")))
+    asked = judged.where("reason IS NULL")
+    name = lambda column: F.to_json(F.array("kind", column))
+    given_up = asked.select("kind", F.col("old_key").alias("new_key"), F.lit(True).alias("leaves"))
+    # A name in use is free only if its own key is renamed.
+    ends = F.when(F.col("used").isNull(), True).when(F.col("leaves").isNull(), False)
+    links = asked.join(used, ["kind", "new_key"], "left").join(given_up, ["kind", "new_key"], "left").select(
+        name("old_key").alias("node"), name("new_key").alias("next"), ends.alias("holds"))
+    refused = broken_chains(links).withColumn("blocked", F.lit("name_in_use"))
+    return judged.where("reason IS NOT NULL").unionByName(
+        asked.withColumn("node", name("old_key")).join(refused, "node", "left").select("kind", "old_key", "new_key", F.col("blocked").alias("reason")))
 
 
 def rename_keys(requests: DataFrame, state: State) -> tuple[DataFrame, State]:

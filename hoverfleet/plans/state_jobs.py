@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoverfleet.operators.constraints import enforce_constraints
 from hoverfleet.operators.integrity import _failed_rules
 from hoverfleet.operators.reports import REPORTS
 from hoverfleet.schema import PRIMARY_KEYS, STATE_SCHEMAS, STATE_TABLES
@@ -35,6 +36,20 @@ def classify_rows(df: DataFrame, table: str) -> DataFrame:
     )
 
 
+def kept_rows(state: State) -> State:
+    """The rows of each table that break no column rule and share their key with no other row, each once."""
+    return {t: classify_rows(state[t], t).where(F.size("rules") == 0).select(*[f.name for f in STATE_SCHEMAS[t].fields]) for t in state}
+
+
+def enforce_state_constraints_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the part of the clean state in which all keys hold, and return why other rows were set aside."""
+    clean = {t: materialize(spark, df, f"clean-{t}") for t, df in kept_rows(read_state(spark, data_dir)).items()}
+    final, broken = enforce_constraints(clean)
+    for table in STATE_TABLES:
+        publish(spark, final[table], "constrained", "state", table)
+    return publish(spark, broken, "constrained", "quarantine")
+
+
 def load_fleet_state(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
     """Read the ten tables with their declared schemas, write good rows (deduplicated, keys
     unique) as typed state under ``target_dir`` and bad rows with their rules to a quarantine
