@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoverfleet.operators.constraints import enforce_constraints
+from hoverfleet.operators.drafts import OPTIONAL_REFERENCES, read_drafts, state_from_drafts
 from hoverfleet.operators.integrity import _failed_rules
 from hoverfleet.operators.reports import REPORTS
 from hoverfleet.schema import PRIMARY_KEYS, STATE_SCHEMAS, STATE_TABLES
@@ -50,6 +51,35 @@ def enforce_state_constraints_query(spark: SparkSession, data_dir: str) -> DataF
     return publish(spark, broken, "constrained", "quarantine")
 
 
+def normalize_drafts(drafts: dict[str, DataFrame]) -> tuple[State, DataFrame]:
+    """The ten state tables that the draft tables hold, and what was set aside: table_name, key_text, rule, row_kept.
+
+    Rules are those of a clean load ('column: problem'), the columns whose values must be unique, and the
+    names of references. A restaurant, drone or follower whose funder, pilot or leader is unknown stays without it.
+    """
+    spark = drafts["draft_people"].sparkSession
+    state, investments = state_from_drafts(drafts)
+    rows = {t: materialize(spark, classify_rows(df, t), f"draft-{t}") for t, df in state.items()}
+    clean = {t: df.where(F.size("rules") == 0).select(*STATE_SCHEMAS[t].fieldNames()) for t, df in rows.items()}
+    final, broken = enforce_constraints(clean, clear=OPTIONAL_REFERENCES)
+    faulty = [
+        df.select(F.lit(t).alias("table_name"), F.concat_ws("|", *[F.col(k).cast("string") for k in PRIMARY_KEYS[t]]).alias("key_text"),
+                  F.explode("rules").alias("r")).select("table_name", "key_text", F.concat_ws(": ", "r.column_name", "r.problem").alias("rule"))
+        for t, df in rows.items()
+    ]
+    left_out = reduce(DataFrame.unionByName, [investments, broken, *faulty]).distinct()
+    optional = F.col("rule").isin("funder_not_an_owner", *OPTIONAL_REFERENCES)
+    return final, left_out.withColumn("row_kept", optional)
+
+
+def normalize_draft_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ten tables converted from the drafts, and return what was set aside and why."""
+    state, left_out = normalize_drafts(read_drafts(spark, data_dir))
+    for table in STATE_TABLES:
+        publish(spark, state[table], "normalized", "state", table)
+    return publish(spark, left_out, "normalized", "set_aside")
+
+
 def load_fleet_state(spark: SparkSession, data_dir: str, target_dir: str) -> DataFrame:
     """Read the ten tables with their declared schemas, write good rows (deduplicated, keys
     unique) as typed state under ``target_dir`` and bad rows with their rules to a quarantine

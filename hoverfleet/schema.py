@@ -147,6 +147,25 @@ ROW_CAPTURES_SCHEMA = _struct(("side", S), ("step_id", I), ("query_id", I), ("ro
 
 RENAME_REQUESTS_SCHEMA = _struct(("kind", S), ("old_key", S), ("new_key", S))
 
+# The older export of the fleet. Column ``record`` names the kind of row.
+DRAFT_SCHEMAS: dict[str, T.StructType] = {
+    "draft_people": _struct(
+        ("record", S), ("username", S), ("first_name", S), ("last_name", S), ("address", S), ("birthdate", D),
+        ("tax_id", S), ("hired", D), ("experience", I), ("salary", I), ("employed_by", S), ("employee_role", S),
+        ("license_id", S), ("work_for", S),
+    ),
+    "draft_business": _struct(
+        ("record", S), ("label", S), ("x_coord", I), ("y_coord", I), ("space", I), ("id", S), ("long_name", S),
+        ("home_base", S), ("manager", S), ("rating", I), ("spent", I), ("location", S), ("funded_by", S),
+        ("amount_invested", I), ("dt_invested", D), ("barcode", S), ("iname", S), ("weight", I),
+    ),
+    "draft_drones": _struct(
+        ("record", S), ("id", S), ("tag", L), ("fuel", I), ("capacity", I), ("sales", I), ("flown_by", S),
+        ("swarm_id", S), ("swarm_tag", L), ("hover", S), ("hover_x_coord", I), ("hover_y_coord", I), ("barcode", S),
+        ("quantity", I), ("price", I), ("iname", S), ("weight", I),
+    ),
+}
+
 # Captured tables and the query id each carries in result captures.
 CAPTURE_QUERY_IDS: dict[int, str] = {
     10: "users",
