@@ -1,7 +1,5 @@
 """Bulk application of ordered business commands to the fleet state.
 
-A command log is applied as if its rows ran one at a time in ascending ``seq``. Each pending
-command declares the facts it reads, overwrites or adds to (its resources). In each round the
-commands with no earlier pending conflict are judged together against the current state and
-their effects applied at once; the rest wait for a later round.
+A command log is applied as if its rows ran one at a time in ascending ``seq``. All commands are judged at once, by
+facts as they were at each one's place in the log, and again until no verdict changes.
 """

@@ -1,30 +1,36 @@
-"""Rounds of bulk command application that give the same result as applying rows one by one.
-
-Each round: every pending command lists its resources; a command is ready when no earlier
-pending command conflicts with it on any resource (a read conflicts with an earlier overwrite or
-addition, an addition with an earlier read or overwrite, an overwrite with any earlier access).
-Ready commands cannot see each other's effects in a serial run, so all of them are judged
-against the round's starting state and their effects applied together. The earliest pending
-command is always ready, so every round makes progress. Each round's state, outcomes and a
-commit marker are written under the run folder, so a stopped run resumes from its last round
-without applying any command twice.
+"""Applies a command log so that the result equals running the commands one at a time.
+
+All commands of a batch are judged at once: each reads the facts as they were at its place in the log, given
+what the earlier commands did by their last verdicts. Then all are judged again, until nothing
+changes. A verdict depends on earlier commands only, so the first verdict that is still wrong becomes
+right in each round, and what no longer changes is what one command at a time would give.
+
+Batches are cut by seq. Every round's verdicts, and every batch's outcomes and tables, are written under the
+run's folder. A run that was stopped goes on from its last round, which is as good a guess as any, so no command
+counts twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoverfleet.functions.expressions import fuel_between
 from hoverfleet.operators.commandlog import argument_problem, dedupe_command_log
-from hoverfleet.operators.commands.frames import Lookups
-from hoverfleet.operators.commands.ops import COMMANDS, Effects, context, entries_of, reasons_of, settle_room
-from hoverfleet.schema import STATE_SCHEMAS, STATE_TABLES
+from hoverfleet.operators.commands.effects import changes, context, reads_of
+from hoverfleet.operators.commands.facts import read_facts, start_facts, versions
+from hoverfleet.operators.commands.guards import verdict
+from hoverfleet.operators.commands.rows import CHANGES, table_after
+from hoverfleet.schema import STATE_SCHEMAS
 from hoverfleet.sources.state import State
 
 OUTCOME_COLUMNS = ["seq", "op", "issued_at", "accepted", "reason"]
+#: Commands that are judged together.
+BATCH = 2_000_000
 
 
 def prepare_commands(commands: DataFrame, ops: tuple[str, ...] | None = None) -> DataFrame:
@@ -36,224 +42,152 @@ def prepare_commands(commands: DataFrame, ops: tuple[str, ...] | None = None) ->
     return d.withColumn("problem", argument_problem())
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def ready_flags(pending: DataFrame, entries: DataFrame) -> DataFrame:
-    """``pending`` with a boolean ``ready``: no earlier pending command conflicts with it."""
-    firsts = entries.groupBy("res").agg(
-        F.min(F.when(F.col("mode") == "w", F.col("seq"))).alias("fw"),
-        F.min(F.when(F.col("mode") == "a", F.col("seq"))).alias("fa"),
-        F.min(F.when(F.col("mode") == "r", F.col("seq"))).alias("fr"),
-    )
-    s, m = F.col("seq"), F.col("mode")
-
-    def before(col: str):
-        return F.coalesce(F.col(col) < s, F.lit(False))
-
-    conflict = (
-        ((m == "r") & (before("fw") | before("fa")))
-        | ((m == "a") & (before("fw") | before("fr")))
-        | ((m == "w") & (before("fw") | before("fa") | before("fr")))
-    )
-    blocked = entries.join(firsts, "res").where(conflict).select("seq").distinct().withColumn("blocked", F.lit(True))
-    return pending.join(blocked, "seq", "left").withColumn("ready", F.col("blocked").isNull()).drop("blocked")
-
-
-def _typed(df: DataFrame, table: str) -> DataFrame:
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in STATE_SCHEMAS[table].fields])
-
-
-def apply_effects(state: State, fx: Effects) -> dict[str, DataFrame]:
-    """The tables changed by one round's effects."""
-    changed: dict[str, DataFrame] = {}
-
-    def cur(t: str) -> DataFrame:
-        return changed.get(t, state[t])
-
-    for table, parts in fx.deletes.items():
-        df = cur(table)
-        for keys, rows in parts:
-            df = df.join(rows.distinct(), list(keys), "left_anti")
-        changed[table] = df
-
-    if fx.drones:
-        ch = _union(fx.drones).groupBy("id", "tag").agg(
-            F.max("new_hover").alias("new_hover"), F.sum("fuel_delta").alias("fuel_delta"),
-            F.sum("sales_delta").alias("sales_delta"),
-            F.first(F.when(F.col("pilot_set"), F.struct(F.col("pilot").alias("v"))), ignorenulls=True).alias("p"),
-            F.first(F.when(F.col("swarm_set"), F.struct("swarm_id", "swarm_tag")), ignorenulls=True).alias("w"),
-        )
-        d = cur("drones").join(ch, ["id", "tag"], "left")
-        hit = F.col("p").isNotNull()
-        changed["drones"] = d.select(
-            "id", "tag",
-            (F.col("fuel").cast("bigint") + F.coalesce(F.col("fuel_delta"), F.lit(0))).cast("int").alias("fuel"),
-            "capacity",
-            (F.col("sales").cast("bigint") + F.coalesce(F.col("sales_delta"), F.lit(0))).cast("int").alias("sales"),
-            F.when(hit, F.col("p.v")).otherwise(F.col("flown_by")).alias("flown_by"),
-            F.when(F.col("w").isNotNull(), F.col("w.swarm_id")).otherwise(F.col("swarm_id")).alias("swarm_id"),
-            F.when(F.col("w").isNotNull(), F.col("w.swarm_tag")).otherwise(F.col("swarm_tag")).alias("swarm_tag"),
-            F.coalesce(F.col("new_hover"), F.col("hover")).alias("hover"),
-        )
-
-    if fx.restaurants:
-        ch = _union(fx.restaurants).groupBy("long_name").agg(
-            F.sum("spent_delta").alias("spent_delta"),
-            F.max(F.when(F.col("funder_set"), F.struct("seq", F.col("funder").alias("v")))).alias("f"),
-        )
-        d = cur("restaurants").join(ch, "long_name", "left")
-        changed["restaurants"] = d.select(
-            "long_name", "rating",
-            (F.col("spent").cast("bigint") + F.coalesce(F.col("spent_delta"), F.lit(0))).cast("int").alias("spent"),
-            "location",
-            F.when(F.col("f").isNotNull(), F.col("f.v")).otherwise(F.col("funded_by")).alias("funded_by"),
-        )
-
-    if fx.services:
-        ch = _union(fx.services).groupBy("id").agg(F.first("manager").alias("new_manager"))
-        d = cur("delivery_services").join(ch, "id", "left")
-        changed["delivery_services"] = d.select(
-            "id", "long_name", "home_base", F.coalesce(F.col("new_manager"), F.col("manager")).alias("manager")
-        )
-
-    if fx.payload:
-        keys = ["id", "tag", "barcode"]
-        ch = _union(fx.payload).groupBy(*keys).agg(
-            F.sum("qty_delta").alias("qty_delta"), F.first("new_price", ignorenulls=True).alias("new_price"),
-            F.max("sale").alias("sale"),
-        )
-        p = cur("payload")
-        existing = p.select(*keys).distinct()
-        updated = p.join(ch, keys, "left").withColumn(
-            "quantity", (F.col("quantity").cast("bigint") + F.coalesce(F.col("qty_delta"), F.lit(0))).cast("int")
-        ).where(~(F.coalesce(F.col("sale"), F.lit(False)) & (F.col("quantity") == 0)))
-        created = ch.join(existing, keys, "left_anti").select(
-            *keys, F.col("qty_delta").cast("int").alias("quantity"), F.col("new_price").alias("price")
-        )
-        changed["payload"] = _typed(updated, "payload").unionByName(_typed(created, "payload"))
-
-    for table, parts in fx.inserts.items():
-        changed[table] = cur(table).unionByName(_typed(_union(parts), table))
-
-    return {t: _typed(df, t) for t, df in changed.items()}
+def _by_op(ops: list[str], make: Callable[[str], str]) -> Column:
+    return F.expr("CASE op " + " ".join(f"WHEN '{op}' THEN {make(op)}" for op in ops) + " END")
+
+
+def _steps(judged: DataFrame, steps: Column, reads: bool) -> DataFrame:
+    """Reads or changes of all commands, as steps of facts. Reads come before the changes of the same command."""
+    rows = judged.select("seq", F.posexplode(steps).alias("place", "s")).where("s.key IS NOT NULL")
+    return rows.select("s.key", "seq", (F.lit(0) if reads else F.col("place") + 1).alias("place"), "s.act", "s.value", "s.high")
 
 
 @dataclass
 class RunResult:
+    """What a run did.
+
+    ``judged`` has every valid command with what it found (``v``), as it was last judged. ``versions`` has the value
+    of each changed fact after every command that changed it: key, seq, value.
+    """
+
     outcomes: DataFrame
     state: State
     rounds: int
+    judged: DataFrame
+    versions: DataFrame
 
 
 class CommandRun:
     """One application of a command log to a state, kept under ``folder``.
 
-    Every ``commit_every`` rounds (and at the end) the changed tables, the outcomes so far and a
-    commit marker are written to ``folder``, which also cuts lineage. A run started again on the same
-    folder, with the same state, resumes from its last commit. ``stop_after`` ends a run early, after
-    that many rounds, to be resumed later.
+    A run started again on the same folder, with the same state and log, resumes. ``stop_after`` ends
+    a run early, after that many rounds, to be resumed later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stop_after: int | None = None, commit_every: int = 8):
+    def __init__(self, spark: SparkSession, folder: str, stop_after: int | None = None, batch: int = BATCH):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.stop_after = stop_after
-        self.commit_every = commit_every
+        self.batch = batch
 
     def _path(self, *parts: str) -> str:
         return "/".join([self.folder, *parts])
 
-    def _exists(self, path: str) -> bool:
+    def _complete(self, path: str) -> bool:
         jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p)
-
-    def _write(self, df: DataFrame, *parts: str) -> DataFrame:
-        path = self._path(*parts)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once and cut its lineage, so later rounds plan against a short tree."""
-        return df.checkpoint(eager=True)
-
-    def _last_round(self) -> int:
-        if not self._exists(self._path("commits")):
-            return -1
-        row = self.spark.read.parquet(self._path("commits")).agg(F.max("round")).first()
-        return -1 if row[0] is None else int(row[0])
-
-    def _commit(self, rnd: int, tables: State, sources: dict[str, str], dirty: set[str],
-                outcomes: list[DataFrame], pending: DataFrame) -> DataFrame:
-        for t in sorted(dirty):
-            sources[t] = self._path(f"state/round={rnd}", t)
-            tables[t] = self._write(tables[t], f"state/round={rnd}", t)
-        self._write(_union(outcomes), "outcomes", f"round={rnd}")
-        pending = self._write(pending, "pending", f"round={rnd}")
-        sources["pending"] = self._path("pending", f"round={rnd}")
-        marker = self.spark.createDataFrame(sorted(sources.items()), "table_name string, source string")
-        self._write(marker.coalesce(1).withColumn("round", F.lit(rnd)), "commits", f"c={rnd}")
-        return pending
+        p = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def _kept(self, path: str, make) -> DataFrame:
+        """The table in ``path``, which is made and written first if no earlier run completed it."""
+        if not self._complete(path):
+            make().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def run(self, state: State, commands: DataFrame, ops: tuple[str, ...] | None = None) -> RunResult:
-        rnd = self._last_round()
-        tables = dict(state)
-        sources: dict[str, str] = {}
-        if rnd < 0:
-            rnd = 0
-            prepared = self._write(prepare_commands(commands, ops), "prepared")
-            rejected = prepared.where(F.col("problem").isNotNull()).select(
-                "seq", "op", "issued_at", F.lit(False).alias("accepted"), F.col("problem").alias("reason")
-            )
-            pending = prepared.where(F.col("problem").isNull()).drop("problem").withColumn("sure", F.lit(False))
-            pending = self._commit(0, tables, sources, set(), [rejected], pending)
-        else:
-            for r in self.spark.read.parquet(self._path("commits")).where(F.col("round") == rnd).collect():
-                sources[r["table_name"]] = r["source"]
-            for t in STATE_TABLES:
-                if t in sources:
-                    tables[t] = self.spark.read.schema(STATE_SCHEMAS[t]).parquet(sources[t])
-            pending = self.spark.read.parquet(sources["pending"])
-        dirty: set[str] = set()
-        outcomes: list[DataFrame] = []
-        started = rnd
-        ops_left = [r["op"] for r in pending.select("op").distinct().collect()]
-        while ops_left and (self.stop_after is None or rnd - started < self.stop_after):
-            rnd += 1
-            look = Lookups(tables)
-            ctx = self._keep(context(pending, look, ops_left))
-            if not {"fly_drone", "load_drone"}.isdisjoint(ops_left):
-                ctx = self._keep(settle_room(ctx, ops_left))
-            judged = self._keep(
-                ready_flags(ctx, entries_of(ctx, ops_left, look))
-                .withColumn("reason", F.when(F.col("ready"), reasons_of(ops_left)))
-            )
-            accepted = F.col("ready") & F.col("reason").isNull()
-            kinds = judged.groupBy("op").agg(F.max(accepted).alias("accepted"), F.min("ready").alias("done"),
-                                             F.max("ready").alias("ready")).collect()
-            if not any(k["ready"] for k in kinds):
-                raise RuntimeError("no command is ready; resource declarations are inconsistent")
-            fx = Effects()
-            for k in kinds:
-                if k["accepted"]:
-                    COMMANDS[k["op"]].effects(judged.where((F.col("op") == k["op"]) & accepted), look, fx)
-            for t, df in apply_effects(tables, fx).items():
-                tables[t] = self._keep(df)
-                dirty.add(t)
-            outcomes.append(judged.where("ready").select(
-                "seq", "op", "issued_at", F.col("reason").isNull().alias("accepted"), "reason"))
-            pending = judged.where(~F.col("ready")).select(*pending.columns)
-            ops_left = [k["op"] for k in kinds if not k["done"]]
-            if rnd % self.commit_every == 0:
-                pending = self._commit(rnd, tables, sources, dirty, outcomes, pending)
-                dirty, outcomes = set(), []
-        if outcomes:
-            self._commit(rnd, tables, sources, dirty, outcomes, pending)
-        result = self.spark.read.parquet(self._path("outcomes")).select(*OUTCOME_COLUMNS)
-        return RunResult(result, tables, rnd)
+        prepared = self._kept(self._path("prepared"), lambda: prepare_commands(commands, ops))
+        cuts = [r["seq"] for r in self._kept(self._path("cuts"), lambda: self._cuts(prepared)).orderBy("seq").collect()]
+        tables, rounds, outcomes, judged, known = dict(state), 0, [], [], []
+        for k, (begin, end) in enumerate(zip(cuts, cuts[1:])):
+            part = prepared.where((F.col("seq") >= begin) & (F.col("seq") < end))
+            last, done = self._settle(tables, part, f"batch={k}", rounds)
+            rounds += done
+            if last is None:
+                break
+            judged.append(last)
+            outcomes.append(self._kept(self._path("outcomes", f"batch={k}"), lambda: self._outcomes(part, last)))
+            known.append(self._kept(self._path("versions", f"batch={k}"), lambda: self._versions(last, f"batch={k}")))
+            tables = self._tables_after(tables, last, known[-1], f"batch={k}")
+        union = lambda frames, schema: reduce(DataFrame.unionByName, frames) if frames else self.spark.createDataFrame([], schema)
+        return RunResult(
+            union(outcomes, "seq long, op string, issued_at timestamp, accepted boolean, reason string").select(*OUTCOME_COLUMNS), tables, rounds,
+            reduce(DataFrame.unionByName, judged) if judged else self._unjudged(prepared.limit(0)), union(known, "key string, seq long, value string"))
+
+    def _cuts(self, prepared: DataFrame) -> DataFrame:
+        """The first seq of each batch, and one beyond the last."""
+        found = prepared.agg(F.count("*").alias("n"), F.min("seq").alias("low"), F.max("seq").alias("high")).first()
+        parts = -(-found["n"] // self.batch)
+        inner = prepared.approxQuantile("seq", [k / parts for k in range(1, parts)], 0.001) if parts > 1 else []
+        ends = [found["low"], found["high"] + 1] if found["n"] else []
+        return self.spark.createDataFrame([(s,) for s in sorted({*ends, *map(int, inner)})], "seq long")
+
+    @staticmethod
+    def _unjudged(part: DataFrame) -> DataFrame:
+        return part.where("problem IS NULL").drop("problem").select(
+            "*", F.expr("CAST(map() AS map<string, string>)").alias("v"), F.lit("not_judged").alias("reason"), F.lit(None).cast("int").alias("leg_fuel"))
+
+    def _settle(self, tables: State, part: DataFrame, name: str, before: int) -> tuple[DataFrame | None, int]:
+        """The last verdicts on a batch, and how many rounds of this run they took; no verdicts if the run has to stop."""
+        commands = self._unjudged(part)
+        ops = sorted(r["op"] for r in commands.select("op").distinct().collect())
+        if not ops:
+            return commands, 0
+        start = self._kept(self._path("start", name), lambda: start_facts(tables))
+        judged, rnd, trace, made = commands, 0, None, 0
+        while True:
+            path = self._path("rounds", name, f"round={rnd}")
+            if not self._complete(path):
+                if self.stop_after is not None and before + made >= self.stop_after:
+                    return None, made
+                self._judge(start, judged, ops).write.mode("overwrite").parquet(path)
+                made += 1
+            judged = self.spark.read.parquet(path)
+            seen = judged.agg(F.sum(F.col("trace").cast("decimal(38,0)"))).first()[0]
+            if seen == trace:
+                return judged.drop("trace"), made
+            rnd, trace = rnd + 1, seen
+
+    def _judge(self, start: DataFrame, judged: DataFrame, ops: list[str]) -> DataFrame:
+        """All commands judged once more, each by what the last verdicts on earlier ones make it find."""
+        steps = start.unionByName(self._changes(judged, ops)).unionByName(_steps(judged, _by_op(ops, reads_of), True))
+        found = read_facts(steps).where("found IS NOT NULL").groupBy("seq").agg(
+            F.map_from_entries(F.array_sort(F.collect_list(F.struct("slot", "found")))).alias("v"))
+        own = [c for c in judged.columns if c not in ("v", "reason", "leg_fuel", "trace")]
+        known = judged.select(*own).join(found, "seq", "left").withColumn("v", F.coalesce("v", F.expr("CAST(map() AS map<string, string>)")))
+        met = known.select("*", *[F.expr(sql).alias(name) for name, sql in context().items()])
+        xy = lambda place: (F.col(place + "x"), F.col(place + "y"))
+        flown = met.withColumn("leg_fuel", fuel_between(F.col("k_hover"), F.col("destination"), *xy("k_h"), *xy("k_p"))).withColumn(
+            "back_fuel", fuel_between(F.col("destination"), F.col("k_base"), *xy("k_p"), *xy("k_b")))
+        return flown.select(*own, "v", _by_op(ops, verdict).alias("reason"), "leg_fuel").withColumn(
+            "trace", F.xxhash64("seq", F.to_json("v"), "reason", "leg_fuel"))
+
+    @staticmethod
+    def _changes(judged: DataFrame, ops: list[str]) -> DataFrame:
+        return _steps(judged, _by_op(ops, changes), False)
+
+    @staticmethod
+    def _outcomes(part: DataFrame, judged: DataFrame) -> DataFrame:
+        refused = part.where("problem IS NOT NULL").select("seq", "op", "issued_at", F.col("problem").alias("reason"))
+        return refused.unionByName(judged.select("seq", "op", "issued_at", "reason")).withColumn("accepted", F.col("reason").isNull())
+
+    def _versions(self, judged: DataFrame, name: str) -> DataFrame:
+        ops = self._accepted_ops(judged)
+        if not ops:
+            return self.spark.createDataFrame([], "key string, seq long, value string")
+        return versions(self.spark.read.parquet(self._path("start", name)).unionByName(self._changes(judged, ops)))
+
+    @staticmethod
+    def _accepted_ops(judged: DataFrame) -> list[str]:
+        return sorted(r["op"] for r in judged.where("reason IS NULL").select("op").distinct().collect())
+
+    def _tables_after(self, tables: State, judged: DataFrame, known: DataFrame, name: str) -> State:
+        after, ends = dict(tables), known.groupBy("key").agg(F.max_by("value", "seq").alias("value"))
+        for table in sorted({t for op in self._accepted_ops(judged) for t in CHANGES[op]}):
+            path = self._path("state", name, table)
+            if not self._complete(path):
+                table_after(tables, table, judged.where("reason IS NULL"), ends).write.mode("overwrite").parquet(path)
+            after[table] = self.spark.read.schema(STATE_SCHEMAS[table]).parquet(path)
+        return after
 
 
 def apply_commands(spark: SparkSession, state: State, commands: DataFrame, folder: str,

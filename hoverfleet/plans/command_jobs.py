@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoverfleet.operators.commands.engine import RunResult, apply_commands
-from hoverfleet.operators.commands.ops import COMMANDS
+from hoverfleet.operators.commands.feeds import daily_sales, location_history, state_changes
+from hoverfleet.operators.commands.rows import CHANGES
 from hoverfleet.operators.reports import service_view
 from hoverfleet.schema import STATE_TABLES
 from hoverfleet.session import output_path, publish
@@ -54,7 +55,7 @@ def run_log(spark: SparkSession, data_dir: str, ops: tuple[str, ...] | None, nam
     key = "all" if ops is None else "-".join(ops)
     folder = folder or output_path(spark, "command_runs", f"{key}-{input_fingerprint(spark, data_dir, ops)}")
     result = apply_commands(spark, state, read_command_log(spark, data_dir), folder, ops)
-    changed = STATE_TABLES if ops is None else sorted({t for o in ops for t in COMMANDS[o].changes})
+    changed = STATE_TABLES if ops is None else sorted({t for o in ops for t in CHANGES[o]})
     for t in changed:
         publish(spark, result.state[t], "commands", name, "state", t)
     write_dead_letters(spark, result.outcomes, key, folder.rstrip("/").rsplit("/", 1)[-1])
@@ -185,3 +186,19 @@ def replay_and_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole log, then publish the per-service report over the final state."""
     result = run_log(spark, data_dir, None, "replay_and_report")
     return publish(spark, service_view(result.state), "commands", "replay_and_report", "service_view")
+
+
+def state_change_feed_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole log and write every change it makes to a row of the state."""
+    return publish(spark, state_changes(read_state(spark, data_dir), run_log(spark, data_dir, None, "state_change_feed")), "commands", "state_change_feed", "feed")
+
+
+def drone_location_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole log and write where each drone was, from which command to which."""
+    stays = location_history(read_state(spark, data_dir), run_log(spark, data_dir, None, "drone_location_history"))
+    return publish(spark, stays, "commands", "drone_location_history", "stays")
+
+
+def daily_sales_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the whole log and write what its purchases sold on each day."""
+    return publish(spark, daily_sales(run_log(spark, data_dir, None, "daily_sales")), "commands", "daily_sales", "report")

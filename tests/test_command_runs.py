@@ -17,9 +17,9 @@ def test_stopped_run_resumes_without_reapplying(spark, sf001):
     state = read_state(spark, sf001)
     log = read_command_log(spark, sf001)
     folder = tempfile.mkdtemp(prefix="resume-", dir="/tmp")
-    stopped = CommandRun(spark, folder, stop_after=1, commit_every=1).run(state, log, ("add_owner",))
-    assert stopped.rounds == 1
-    resumed = CommandRun(spark, folder, commit_every=1).run(state, log, ("add_owner",))
+    stopped = CommandRun(spark, folder, stop_after=1).run(state, log, ("add_owner",))
+    assert stopped.rounds == 1 and stopped.outcomes.count() == 0
+    resumed = CommandRun(spark, folder).run(state, log, ("add_owner",))
     got = {r.seq: r.accepted for r in resumed.outcomes.collect()}
     assert len(got) == resumed.outcomes.count()
     commands = {}

@@ -1,11 +1,13 @@
-import os
+import datetime
+import random
 import tempfile
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
-from hoverfleet.operators.commands.engine import apply_commands
-from hoverfleet.schema import COMMAND_NAMES, STATE_SCHEMAS, STATE_TABLES
+from hoverfleet.operators.commands.engine import CommandRun
+from hoverfleet.operators.commands.feeds import daily_sales, location_history, state_changes
+from hoverfleet.schema import COMMAND_ARGS, COMMAND_LOG_SCHEMA, COMMAND_NAMES, PRIMARY_KEYS, STATE_SCHEMAS, STATE_TABLES
 from hoverfleet.sources.state import read_command_log, read_state
 from tests.serial_model import Model
 
@@ -28,9 +30,12 @@ def _multiset(rows, table):
 
 
 def check_against_model(spark, data_dir, ops):
-    state = read_state(spark, data_dir)
-    log = read_command_log(spark, data_dir)
-    result = apply_commands(spark, state, log, tempfile.mkdtemp(prefix="cmd-", dir="/tmp"), ops)
+    return compare(spark, read_state(spark, data_dir), read_command_log(spark, data_dir), ops)
+
+
+def compare(spark, state, log, ops=None, **settings):
+    """Apply a log by the engine and one command at a time, and compare outcomes and tables."""
+    result = CommandRun(spark, tempfile.mkdtemp(prefix="cmd-", dir="/tmp"), **settings).run(state, log, ops)
     got = {r.seq: r.accepted for r in result.outcomes.collect()}
     model = Model({t: _dicts(state[t]) for t in STATE_TABLES})
     want = model.apply(_unique_commands(log, ops))
@@ -42,15 +47,88 @@ def check_against_model(spark, data_dir, ops):
     return result
 
 
+def _texts(state):
+    """Every row by table and key, with its values as text."""
+    text = lambda x: None if x is None else str(x)
+    return {(t, "|".join(str(r[k]) for k in PRIMARY_KEYS[t])): [text(r[c]) for c in STATE_SCHEMAS[t].fieldNames()]
+            for t in STATE_TABLES for r in _dicts(state[t])}
+
+
+def check_history(start, result):
+    """Replays the row changes, and holds stays and sales against the tables before and after."""
+    rows = _texts(start)
+    changes = sorted((r.seq, r.table_name, r.key_text, r.change, r.cells) for r in state_changes(start, result).collect())
+    assert len({c[:3] for c in changes}) == len(changes)
+    for seq, table, key, change, cells in changes:
+        before = rows.pop((table, key), None)
+        assert change == ("insert" if before is None else "delete" if cells is None else "update") and cells != before
+        if cells is not None:
+            rows[table, key] = cells
+    assert rows == _texts(result.state)
+
+    stays = defaultdict(list)
+    for r in location_history(start, result).collect():
+        stays[r.id, r.tag].append((-1 if r.from_seq is None else r.from_seq, r.until_seq, r.location))
+    for own in stays.values():
+        own.sort(key=lambda s: s[0])
+        assert all(a[1] is not None and a[0] < a[1] <= b[0] for a, b in zip(own, own[1:]))
+    last = {key: own[-1][2] for key, own in stays.items() if own[-1][1] is None}
+    assert last == {(r["id"], r["tag"]): r["hover"] for r in _dicts(result.state["drones"])}
+
+    spent = lambda state: sum(r["spent"] for r in _dicts(state["restaurants"]))
+    new = sum(r.spent for r in result.judged.where("op = 'add_restaurant' AND reason IS NULL").collect())
+    assert sum(r.revenue for r in daily_sales(result).collect()) == spent(result.state) - spent(start) - new
+
+
 @pytest.mark.parametrize("op", COMMAND_NAMES)
 def test_each_command_equals_serial(spark, sf001, op):
     result = check_against_model(spark, sf001, (op,))
     assert result.outcomes.count() > 0
 
 
-@pytest.mark.skipif(not os.environ.get("HOVERFLEET_LONG_TESTS"),
-                    reason="applies the whole mixed log (tens of rounds); set HOVERFLEET_LONG_TESTS=1")
 def test_whole_log_equals_serial(spark, sf001):
+    """The given log, with what its result says about rows, places and sales."""
     result = check_against_model(spark, sf001, None)
-    ops = {r.op for r in result.outcomes.select("op").distinct().collect()}
-    assert set(COMMAND_NAMES) <= ops
+    assert set(COMMAND_NAMES) <= {r.op for r in result.outcomes.select("op").distinct().collect()}
+    check_history(read_state(spark, sf001), result)
+
+
+def random_command(draw, seq):
+    """A made-up command about very few people, drones and places, so that most depend on earlier ones."""
+    op = draw.choice(COMMAND_NAMES + ("fly_drone", "load_drone", "purchase_ingredient", "join_swarm", "refuel_drone") * 3)
+    small = lambda: draw.randint(-1, 9)
+    values = {
+        "first_name": lambda: "A", "last_name": lambda: "B", "address": lambda: "C", "iname": lambda: "salt", "birthdate": lambda: datetime.date(1990, 1, 1),
+        "hired": lambda: datetime.date(2020, 1, 1), "tax_id": lambda: f"t{draw.randint(0, 5)}", "license_id": lambda: f"l{draw.randint(0, 5)}",
+        "id": lambda: draw.choice(["s0", "s0", "s1", "s2"]), "barcode": lambda: f"b{draw.randint(0, 2)}", "fuel": lambda: draw.randint(0, 40),
+        "more_fuel": lambda: draw.randint(0, 30), "capacity": lambda: draw.randint(3, 12), "price": lambda: draw.randint(1, 9), "space": lambda: draw.randint(1, 3),
+        **{a: lambda: f"r{draw.randint(0, 3)}" for a in ("long_name",)},
+        **{a: lambda: f"u{draw.randint(0, 7)}" for a in ("username", "flown_by", "manager", "owner")},
+        **{a: lambda: f"p{draw.randint(0, 4)}" for a in ("location", "home_base", "label", "destination")},
+        **{a: lambda: draw.randint(0, 4) for a in ("tag", "swarm_tag", "swarm_leader_tag")},
+    }
+    row = {"seq": seq, "op": op, "issued_at": datetime.datetime(2026, 3, 5, 12)}
+    row |= {a: values.get(a, small)() for a in COMMAND_ARGS[op] if draw.random() > 0.005}
+    return tuple(row.get(f) for f in COMMAND_LOG_SCHEMA.fieldNames())
+
+
+@pytest.mark.parametrize("batch", [2_000_000, 500])
+def test_random_logs_on_few_keys_equal_serial(spark, batch):
+    draw = random.Random(batch)
+    rows = {t: [] for t in STATE_TABLES}
+    rows["locations"] = [(f"p{k}", 3 * k, k, 9 - 2 * k) for k in range(4)]
+    rows["delivery_services"] = [(f"s{k}", "S", "p0", f"m{k}") for k in range(2)]
+    rows["users"] = [(f"u{k}", "A", "B", "C", None) for k in range(6)]
+    rows["employees"] = [(f"u{k}", f"x{k}", None, 1, 1) for k in range(5)]
+    rows["staff_roles"] = [(f"u{k}", "pilot", f"y{k}", 1) for k in range(3)] + [("u3", "worker", None, None), ("u0", "owner", None, None)]
+    rows["work_for"] = [(f"u{k}", "s0") for k in range(4)] + [("u1", "s1")]
+    rows["drones"] = [("s0", k, 60, 9, 0, "u0", None, None, "p0") for k in range(3)] + [("s0", 3, 60, 9, 0, None, "s0", 0, "p0"), ("s1", 0, 60, 9, 0, "u1", None, None, "p0")]
+    rows["ingredients"], rows["restaurants"] = [("b0", "oil", 1)], [("r0", 3, 0, "p0", None), ("r1", 3, 0, "p1", None)]
+    rows["payload"] = [("s0", 0, "b0", 5, 2), ("s0", 0, "b0", 5, 2)]
+    state = {t: spark.createDataFrame(rows[t], STATE_SCHEMAS[t]) for t in STATE_TABLES}
+    log = spark.createDataFrame([random_command(draw, 3 * k) for k in range(1500)], COMMAND_LOG_SCHEMA)
+    result = compare(spark, state, log, batch=batch)
+    accepted = {r.op for r in result.outcomes.where("accepted").collect()}
+    assert len(accepted) >= 18, sorted(set(COMMAND_NAMES) - accepted)
+    if batch > 500:
+        check_history({t: state[t].distinct() for t in STATE_TABLES}, result)
