@@ -255,6 +255,26 @@ def decode_texts(df: DataFrame, ids: str, ranks: dict[bytes, int]) -> DataFrame:
     return df.select(*kept).mapInArrow(decode, df.select(*kept).schema.add("decoded", "binary"))
 
 
+def round_trip_texts(df: DataFrame, text: str, spec: str, ranks: dict[bytes, int]) -> DataFrame:
+    """``df`` with ``ids`` and ``starts`` as from :func:`encode_texts`, and instead of ``text`` what the ids stand for: ``decoded``.
+
+    Both steps share a worker, which keeps one vocabulary and passes each text on once. Texts and
+    other columns are treated as in ``encode_texts``.
+    """
+    added = ("ids", "starts", "decoded")
+    kept = [c for c in df.columns if c not in (*added, text)]
+    shared = df.sparkSession.sparkContext.broadcast((spec, ranks))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = token_bytes(shared.value[1])
+        for batch in encoded_batches(batches, len(kept), *shared.value):
+            *others, _, ids, starts = batch.columns
+            yield pa.RecordBatch.from_arrays([*others, ids, starts, decode_ids(ids, table).cast(pa.string())], names=[*kept, *added])
+
+    schema = df.select(*kept).schema.add("ids", ArrayType(IntegerType())).add("starts", ArrayType(IntegerType())).add("decoded", "string")
+    return df.select(*kept, text).mapInArrow(run, schema)
+
+
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 

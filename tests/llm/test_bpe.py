@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from hoverfleet.llm.bpe import (
-    RANKS_PATTERN, Encoder, decode_texts, document_round_trip, encode_texts, read_tokenizer, vocabulary_path,
+    RANKS_PATTERN, Encoder, decode_texts, document_round_trip, encode_texts, read_tokenizer, round_trip_texts, vocabulary_path,
 )
 
 
@@ -49,6 +49,8 @@ def test_rows_with_offsets(spark, ranked):
         for i, start in zip(r["ids"], r["starts"], strict=True):
             assert start == len((text or "").encode()[:at].decode(errors="ignore"))
             at += len(ranked[2].decode_single_token_bytes(i))
+    together = round_trip_texts(df.withColumn("decoded", F.lit(1)), "text", ranked[0], ranked[1]).orderBy("id").collect()
+    assert [(r["ids"], r["starts"], r["decoded"]) for r in together] == [(r["ids"], r["starts"], t or "") for r, t in zip(rows, texts)]
     # Lists cut inside a character join to the whole bytes again.
     halves = encoded.where("id = 0").select(F.explode(F.transform("ids", lambda i: F.array(i))).alias("ids"))
     assert b"".join(bytes(r["decoded"]) for r in decode_texts(halves, "ids", ranked[1]).collect()) == texts[0].encode()

@@ -38,3 +38,18 @@ def test_encoding_gives_starts_and_decodes(spark):
     rows = corpus_pipeline.encode(spark, docs, "").collect()
     assert {r["doc_id"]: r["decoded"] for r in rows} == texts
     assert all(len(r["starts"]) == r["n_tokens"] and r["starts"][:1] in ([0], []) for r in rows)
+
+
+def test_missing_and_repeated_ids(spark):
+    """Made-up documents: equal ids with other texts, and none at all."""
+    texts = [" ".join(f"{w}{k}" for w in ("alpha", "beta", "gamma", "delta") for _ in range(5)) for k in range(6)]
+    rows = [(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, texts[3]), (2, texts[4]), (2, texts[4]), (3, None), (4, texts[5])]
+    docs = spark.createDataFrame([(d, t, "en", "web", 1) for d, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    single = materialize(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), "single")
+    assert Counter((r["doc_id"], r["text"]) for r in single.collect()) == Counter(set(rows))
+    mixed = corpus_pipeline.mix_by_source(spark, single, "")
+    assert mixed.columns == docs.columns and Counter((r["doc_id"], r["text"]) for r in mixed.where("text IS NOT NULL").collect()) == Counter(set(rows) - {(3, None)})
+    empty = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES:
+        empty = materialize(spark, stage(spark, empty, ""), "empty")
+    assert empty.count() == 0
