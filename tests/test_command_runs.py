@@ -64,6 +64,30 @@ def test_stream_applies_in_seq_order(spark, sf001):
     assert got == {r.seq: r.accepted for r in batch.outcomes.collect()}
 
 
+def test_late_commands_overturn_earlier_verdicts(spark, sf001):
+    """Four runs over a growing log of made-up commands that compete for barcodes."""
+    folder, work = (tempfile.mkdtemp(prefix="stream-", dir="/tmp") for _ in range(2))
+    state = read_state(spark, sf001)
+    for t in STATE_TABLES:
+        state[t].limit(5).write.parquet(table_path(folder, t))
+    at = datetime.datetime(2026, 3, 5, 12)
+    add = lambda seq, barcode: _row(seq, "add_ingredient", at, barcode=barcode, iname="salt", weight=seq)
+    seen = []
+    for arrivals in ([add(20, "zz_a"), add(30, "zz_a")], [add(40, "zz_b")], [add(35, "zz_b"), add(20, "zz_a")], [add(10, "zz_a"), add(50, "zz_c")]):
+        seen += arrivals
+        spark.createDataFrame(arrivals, COMMAND_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(table_path(folder, "command_log"))
+        stream = StreamingApplier(spark, folder, work)
+        got = [(r.seq, r.accepted) for r in stream.run().collect()]
+        first = {}
+        for r in sorted(seen):
+            first.setdefault(r[COMMAND_LOG_SCHEMA.fieldNames().index("barcode")], r[0])
+        want = {r[0]: r[0] in first.values() for r in seen}
+        assert sorted(got) == sorted(want.items())
+        assert sorted(r.seq for r in stream.dead_letters().collect()) == sorted(s for s, ok in want.items() if not ok)
+    final = read_state(spark, stream._lineage()[0]["state"])["ingredients"].where("barcode LIKE 'zz%'")
+    assert {(r.barcode, r.weight) for r in final.collect()} == {("zz_a", 10), ("zz_b", 35), ("zz_c", 50)}
+
+
 def test_commands_on_shared_keys_equal_serial(spark):
     """Three places where a later command could overtake an earlier one, in one made-up log."""
     at = datetime.datetime(2026, 3, 5, 12, 0)
