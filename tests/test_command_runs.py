@@ -1,5 +1,4 @@
 import datetime
-import os
 import tempfile
 
 from hoverfleet.operators.commands.engine import CommandRun, apply_commands
