@@ -46,10 +46,10 @@ def _by_op(ops: list[str], make: Callable[[str], str]) -> Column:
     return F.expr("CASE op " + " ".join(f"WHEN '{op}' THEN {make(op)}" for op in ops) + " END")
 
 
-def _steps(judged: DataFrame, steps: Column, reads: bool) -> DataFrame:
-    """Reads or changes of all commands, as steps of facts. Reads come before the changes of the same command."""
-    rows = judged.select("seq", F.posexplode(steps).alias("place", "s")).where("s.key IS NOT NULL")
-    return rows.select("s.key", "seq", (F.lit(0) if reads else F.col("place") + 1).alias("place"), "s.act", "s.value", "s.high")
+def _steps(judged: DataFrame, *steps: Column) -> DataFrame:
+    """Changes and reads of all commands, as steps of facts. Reads come before the changes of the same command."""
+    rows = judged.select("seq", F.posexplode(F.concat(*steps)).alias("place", "s")).where("s.key IS NOT NULL")
+    return rows.selectExpr("s.key", "seq", "if(s.act = 'read', 0, place + 1) AS place", "s.act", "s.value", "s.high")
 
 
 @dataclass
@@ -142,28 +142,30 @@ class CommandRun:
                 self._judge(start, judged, ops).write.mode("overwrite").parquet(path)
                 made += 1
             judged = self.spark.read.parquet(path)
-            seen = judged.agg(F.sum(F.col("trace").cast("decimal(38,0)"))).first()[0]
+            seen = judged.agg(F.sum(F.xxhash64("seq", F.to_json("v"), "reason", "leg_fuel").cast("decimal(38,0)"))).first()[0]
             if seen == trace:
-                return judged.drop("trace"), made
+                return judged, made
             rnd, trace = rnd + 1, seen
 
     def _judge(self, start: DataFrame, judged: DataFrame, ops: list[str]) -> DataFrame:
         """All commands judged once more, each by what the last verdicts on earlier ones make it find."""
-        steps = start.unionByName(self._changes(judged, ops)).unionByName(_steps(judged, _by_op(ops, reads_of), True))
+        # Each step of a plan this large takes the driver a while to analyse, so there are few.
+        steps = start.unionByName(_steps(judged, _by_op(ops, changes), _by_op(ops, reads_of)))
         found = read_facts(steps).where("found IS NOT NULL").groupBy("seq").agg(
             F.map_from_entries(F.array_sort(F.collect_list(F.struct("slot", "found")))).alias("v"))
-        own = [c for c in judged.columns if c not in ("v", "reason", "leg_fuel", "trace")]
-        known = judged.select(*own).join(found, "seq", "left").withColumn("v", F.coalesce("v", F.expr("CAST(map() AS map<string, string>)")))
-        met = known.select("*", *[F.expr(sql).alias(name) for name, sql in context().items()])
+        own = [c for c in judged.columns if c not in ("v", "reason", "leg_fuel")]
+        met = judged.select(*own).join(found, "seq", "left").select("*", *[F.expr(sql).alias(name) for name, sql in context().items()])
         xy = lambda place: (F.col(place + "x"), F.col(place + "y"))
-        flown = met.withColumn("leg_fuel", fuel_between(F.col("k_hover"), F.col("destination"), *xy("k_h"), *xy("k_p"))).withColumn(
-            "back_fuel", fuel_between(F.col("destination"), F.col("k_base"), *xy("k_p"), *xy("k_b")))
-        return flown.select(*own, "v", _by_op(ops, verdict).alias("reason"), "leg_fuel").withColumn(
-            "trace", F.xxhash64("seq", F.to_json("v"), "reason", "leg_fuel"))
+        flown = met.withColumns({
+            "leg_fuel": fuel_between(F.col("k_hover"), F.col("destination"), *xy("k_h"), *xy("k_p")),
+            "back_fuel": fuel_between(F.col("destination"), F.col("k_base"), *xy("k_p"), *xy("k_b")),
+        })
+        nothing = F.expr("CAST(map() AS map<string, string>)")
+        return flown.select(*own, F.coalesce("v", nothing).alias("v"), _by_op(ops, verdict).alias("reason"), "leg_fuel")
 
     @staticmethod
     def _changes(judged: DataFrame, ops: list[str]) -> DataFrame:
-        return _steps(judged, _by_op(ops, changes), False)
+        return _steps(judged, _by_op(ops, changes))
 
     @staticmethod
     def _outcomes(part: DataFrame, judged: DataFrame) -> DataFrame:
