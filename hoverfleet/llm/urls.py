@@ -3,8 +3,8 @@
 Each host has a tree of path segments. Segments that vary (numbers, or names that hardly repeat)
 become wildcards, and sibling branches whose labelled pages are bad about equally often are
 merged. What remains are templates such as ``/shop/*``. A template is rejected if its labelled
-pages are bad often enough after smoothing, so a few labels never condemn one, and a template
-without labels is allowed.
+pages are bad often enough after smoothing, so a few labels never condemn one. A template without
+labels is judged by the nearest branch above it that has some, and allowed if there is none.
 """
 
 from __future__ import annotations
@@ -100,6 +100,16 @@ def grow_templates(shapes: DataFrame) -> DataFrame:
     return grown
 
 
+def impure_templates(grown: DataFrame) -> DataFrame:
+    """Templates (host, template) to reject, by the labels of the deepest branch on their path that has any."""
+    templates = grown.groupBy("host", "template").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
+    above = templates.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("template")))).withColumn("branch", F.slice("template", F.lit(1), F.col("depth")))
+    labelled = above.groupBy("host", "branch").agg(F.sum("bad").alias("b"), F.sum("good").alias("g")).where("b + g > 0")
+    nearest = above.select("host", "template", "depth", "branch").join(labelled, ["host", "branch"]).groupBy("host", "template").agg(
+        F.max_by(F.struct("b", "g"), "depth").alias("n"))
+    return nearest.where((F.col("n.b") + 1) / (F.col("n.b") + F.col("n.g") + 2) >= IMPURE).select("host", "template")
+
+
 def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules: Sequence[Rule] = RULES, bad: Column | None = None) -> DataFrame:
     """Host, path, rule and verdict of every page: ``key``, host, path, rule, verdict.
 
@@ -120,10 +130,7 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules:
         F.count("*").alias("pages"), F.count_if("bad").alias("bad"), F.count_if(~F.col("bad")).alias("good")
     )
     grown = grow_templates(shapes)
-    impure = grown.groupBy("host", "template").agg(F.sum("bad").alias("b"), F.sum("good").alias("g")).where(
-        (F.col("b") + 1) / (F.col("b") + F.col("g") + 2) >= IMPURE
-    )
-    rejected = grown.join(impure, ["host", "template"], "left_semi").select("host", "shape", F.lit("block").alias("judged"))
+    rejected = grown.join(impure_templates(grown), ["host", "template"], "left_semi").select("host", "shape", F.lit("block").alias("judged"))
     return found.join(rejected, ["host", "shape"], "left").select(
         F.col("key").alias(key), "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", "judged", F.lit("allow")).alias("verdict"),

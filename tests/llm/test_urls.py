@@ -46,9 +46,13 @@ def test_templates_learn_from_labels(spark):
     rows += [(f"http://s.org/promo/{k}", True) for k in range(30)]
     rows += [(f"http://s.org/user/name{'abcdefghij'[k % 10]}{'abc'[k // 10]}/spam", True if k < 20 else None) for k in range(30)]
     rows += [("http://s.org/ads/77", None), ("http://s.org/promo/x9", None), ("http://s.org/news/77", None), ("http://s.org/new", None), ("http://t.org/ads/1", None)]
+    rows += [("http://s.org/ads/old/x", None), ("http://s.org/news/old/x", None), ("http://u.org/y", None), *[(f"http://u.org/x/{k}", True) for k in range(20)]]
     df = spark.createDataFrame([(k, u, b) for k, (u, b) in enumerate(rows)], "page_id int, url string, bad boolean")
     judged = {rows[r["page_id"]][0]: r["verdict"] for r in judge_urls(df, rules=(), bad=F.col("bad")).collect()}
     assert judged["http://s.org/ads/77"] == judged["http://s.org/promo/x9"] == "block"
     assert judged["http://s.org/news/77"] == judged["http://s.org/new"] == judged["http://t.org/ads/1"] == "allow"
+    # A branch without labels takes those of the nearest one above it.
+    assert judged["http://s.org/ads/old/x"] == judged["http://u.org/y"] == "block"
+    assert judged["http://s.org/news/old/x"] == "allow"
     # Names that hardly repeat are a wildcard: labels of some users tell about the others.
     assert all(v == "block" for u, v in judged.items() if "/user/" in u)
