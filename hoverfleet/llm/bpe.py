@@ -25,6 +25,8 @@ from hoverfleet.llm.tables import read_table
 RANKS_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text that is cut into pieces at a time; a longer text is taken alone.
 CHUNK_BYTES = 1 << 23
+#: The same where whole texts are returned too. A worker then needs about half the memory, and a little more time.
+ROUND_TRIP_BYTES = 1 << 21
 #: From so many pieces on, a worker remembers no more from one batch to the next. The common ones come early.
 REMEMBERED = 600_000
 
@@ -215,9 +217,11 @@ def encode_texts(df: DataFrame, text: str, spec: str, ranks: dict[bytes, int]) -
     return df.select(*kept).mapInArrow(encode, schema)
 
 
-def encoded_batches(batches: Iterable[pa.RecordBatch], column: int, spec: str, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+def encoded_batches(
+    batches: Iterable[pa.RecordBatch], column: int, spec: str, ranks: dict[bytes, int], most: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     encoder, (_, sizes) = encoder_of(spec), token_bytes(ranks)
-    for batch in chunks(batches, column):
+    for batch in chunks(batches, column, most):
         ids, counts = encoder.encode(batch.column(column))
         data, begin = text_bytes(batch.column(column))
         offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
@@ -267,7 +271,7 @@ def round_trip_texts(df: DataFrame, text: str, spec: str, ranks: dict[bytes, int
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_bytes(shared.value[1])
-        for batch in encoded_batches(batches, len(kept), *shared.value):
+        for batch in encoded_batches(batches, len(kept), *shared.value, ROUND_TRIP_BYTES):
             *others, _, ids, starts = batch.columns
             yield pa.RecordBatch.from_arrays([*others, ids, starts, decode_ids(ids, table).cast(pa.string())], names=[*kept, *added])
 
