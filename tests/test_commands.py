@@ -6,6 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from hoverfleet.operators.commands.engine import CommandRun
+from hoverfleet.operators.commands.effects import changes, reads_of
+from hoverfleet.operators.commands.facts import PART, kinds_in, start_facts
 from hoverfleet.operators.commands.feeds import daily_sales, location_history, state_changes
 from hoverfleet.schema import COMMAND_ARGS, COMMAND_LOG_SCHEMA, COMMAND_NAMES, PRIMARY_KEYS, STATE_SCHEMAS, STATE_TABLES
 from hoverfleet.sources.state import read_command_log, read_state
@@ -132,3 +134,14 @@ def test_random_logs_on_few_keys_equal_serial(spark, batch):
     assert len(accepted) >= 18, sorted(set(COMMAND_NAMES) - accepted)
     if batch > 500:
         check_history({t: state[t].distinct() for t in STATE_TABLES}, result)
+
+
+def test_a_command_reads_only_facts_it_uses(spark, sf001):
+    state = read_state(spark, sf001)
+    used = kinds_in(reads_of("add_owner"), changes("add_owner"))
+    found = {r.kind for r in start_facts(state, used).selectExpr(f"split_part(key, '{PART}', 1) AS kind").distinct().collect()}
+    assert found == {"user", "role"}
+    log = read_command_log(spark, sf001)
+    run = CommandRun(spark, tempfile.mkdtemp(prefix="cmd-", dir="/tmp"), batch=1, batches=3)
+    # However long the log, the state is read for so many batches only.
+    assert run._cuts(log.dropDuplicates(["seq"])).count() == 4
