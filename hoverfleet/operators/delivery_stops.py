@@ -1,20 +1,24 @@
 """Where each loaded drone can best deliver next.
 
-A flight takes fuel to the stop and from there home, so all stops within reach lie in a box around the drone and
-its base that is no wider than the fuel allows. The plane is cut into squares, of a size that fits the fuel: a box
-touches four of them at most, and a drone meets only the stops in these.
+The nearest stop counts, so drones look close by first, and only those that find none look further. The plane is
+cut into squares twice as wide as they look: each drone meets only the stops in four of them at most.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoverfleet.functions.expressions import fuel_between
+from hoverfleet.session import materialize
 from hoverfleet.sources.state import State, distinct_drones, read_state
 
 #: All that decides where a swarm can fly.
 SITUATION = ["hover", "home_base", "members", "fuel"]
+#: Fuel for the first flights that are looked at, as a power of two; each further look goes four times as far.
+NEAR = 3
 
 
 def loaded_swarms(state: State) -> DataFrame:
@@ -43,22 +47,36 @@ def open_stops(state: State) -> DataFrame:
 
 def best_stops(situations: DataFrame, stops: DataFrame, locations: DataFrame) -> DataFrame:
     """``situations`` from which a stop can be reached, with the ``best``: fuel_cost, destination, restaurants."""
-    places = locations.dropDuplicates(["label"])
+    spark, places = situations.sparkSession, locations.dropDuplicates(["label"])
     at = lambda label, n: places.selectExpr(f"label AS {label}", f"x_coord AS x{n}", f"y_coord AS y{n}")
     placed = situations.where("fuel > 0").join(at("hover", 1), "hover").join(at("home_base", 2), "home_base")
-    # Squares of level n have sides of 2^n, the first power of two above the fuel.
-    ends = lambda axis: [f"shiftright(shiftright(cast({axis}1 AS bigint) + {axis}2 {sign} fuel, 1), level)" for sign in "-+"]
-    boxes = placed.withColumn("level", F.length(F.bin("fuel")))
+    waiting, stops = materialize(spark, placed, "situations"), materialize(spark, stops, "stops")
+    found, power = [], NEAR
+    while True:
+        found.append(materialize(spark, nearest_within(waiting, stops, power), "next-stops"))
+        waiting = materialize(spark, waiting.where(F.col("fuel") > 2**power).join(found[-1], SITUATION, "left_anti"), "situations")
+        if waiting.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        power += 2
+
+
+def nearest_within(placed: DataFrame, stops: DataFrame, power: int) -> DataFrame:
+    """The best stops among those that take 2^``power`` fuel at most to get there."""
+    boxes = placed
     for axis in "xy":
-        boxes = boxes.withColumn(f"{axis}_square", F.explode(F.expr(f"sequence({', '.join(ends(axis))})")))
-    squares = stops.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(31)))).selectExpr(
-        "*", "shiftright(cast(x AS bigint), level) AS x_square", "shiftright(cast(y AS bigint), level) AS y_square")
-    met = boxes.join(squares, ["level", "x_square", "y_square"]).where("label <> hover AND room >= members")
+        # A stop on the way home lies no further than half the fuel from the middle between drone and base.
+        here, middle = f"cast({axis}1 AS bigint)", f"cast({axis}1 AS bigint) + {axis}2"
+        low = f"greatest({here} - {2**power}, shiftright({middle} - fuel, 1))"
+        high = f"least({here} + {2**power}, shiftright({middle} + fuel, 1))"
+        boxes = boxes.where(f"{low} <= {high}").withColumn(
+            f"{axis}_square", F.explode(F.expr(f"sequence(shiftright({low}, {power + 1}), shiftright({high}, {power + 1}))")))
+    squares = stops.selectExpr("*", *[f"shiftright(cast({axis} AS bigint), {power + 1}) AS {axis}_square" for axis in "xy"])
+    met = boxes.join(squares, ["x_square", "y_square"]).where("label <> hover AND room >= members")
     c = F.col
     flights = met.withColumns({
         "there": fuel_between(c("hover"), c("label"), c("x1"), c("y1"), c("x"), c("y")),
         "back": fuel_between(c("label"), c("home_base"), c("x"), c("y"), c("x2"), c("y2")),
-    }).where("cast(there AS bigint) + back <= fuel")
+    }).where(f"there <= {2**power} AND cast(there AS bigint) + back <= fuel")
     return flights.groupBy(*SITUATION).agg(F.min(F.struct(c("there").alias("fuel_cost"), c("label").alias("destination"), "restaurants")).alias("best"))
 
 

@@ -39,3 +39,11 @@ def test_by_hand(spark):
     repeated = {name: table.unionByName(table) for name, table in state.items()}
     assert set(spark_rows(delivery_stops.next_delivery_stop(repeated))) == want
     assert delivery_stops.next_delivery_stop({name: table.limit(0) for name, table in state.items()}).count() == 0
+
+
+def test_looks_close_by_first(spark):
+    drones = spark.createDataFrame([("home", "home", 1, 900, 0, 0, 0, 0)], "hover string, home_base string, members long, fuel int, x1 int, y1 int, x2 int, y2 int")
+    stops = spark.createDataFrame([(f"s{n}", n, 0, 1, 9) for n in (5, 20, 100)], "label string, x int, y int, restaurants long, room int")
+    best = lambda power: [r.best.destination for r in delivery_stops.nearest_within(drones, stops, power).collect()]
+    assert best(2) == [] and best(3) == ["s5"]
+    assert delivery_stops.nearest_within(drones, stops.where("x > 5"), 3).count() == 0
