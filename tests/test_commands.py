@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from hoverfleet.operators.commands.engine import CommandRun
+from hoverfleet.operators.commands.engine import CommandRun, prepare_commands
 from hoverfleet.operators.commands.effects import changes, reads_of
 from hoverfleet.operators.commands.facts import PART, kinds_in, start_facts
 from hoverfleet.operators.commands.feeds import daily_sales, location_history, state_changes
@@ -145,3 +145,8 @@ def test_a_command_reads_only_facts_it_uses(spark, sf001):
     run = CommandRun(spark, tempfile.mkdtemp(prefix="cmd-", dir="/tmp"), batch=1, batches=3)
     # However long the log, the state is read for so many batches only.
     assert run._cuts(log.dropDuplicates(["seq"])).count() == 4
+
+
+def test_only_wanted_commands_are_compared_for_copies(spark, sf001):
+    plan = prepare_commands(read_command_log(spark, sf001), ("load_drone",))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("RepartitionByExpression") < plan.index("Filter")
