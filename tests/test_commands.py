@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from hoverfleet.operators.commands import engine
 from hoverfleet.operators.commands.engine import CommandRun, prepare_commands
 from hoverfleet.operators.commands.effects import changes, reads_of
 from hoverfleet.operators.commands.facts import PART, kinds_in, start_facts
@@ -150,3 +151,26 @@ def test_a_command_reads_only_facts_it_uses(spark, sf001):
 def test_only_wanted_commands_are_compared_for_copies(spark, sf001):
     plan = prepare_commands(read_command_log(spark, sf001), ("load_drone",))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate") < plan.index("RepartitionByExpression") < plan.index("Filter")
+
+
+def test_first_judgement_knows_distances(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="cmd-", dir="/tmp")
+    CommandRun(spark, folder, stop_after=1).run(read_state(spark, sf001), read_command_log(spark, sf001), ("fly_drone",))
+    judged = spark.read.parquet(f"{folder}/rounds/batch=0/round=0").where("v['drone'] IS NOT NULL AND v['there'] IS NOT NULL")
+    assert judged.count() > 0 == judged.where("leg_fuel IS NULL").count()
+
+
+def test_late_rounds_read_only_what_changed(spark, sf001, monkeypatch):
+    read, sizes = engine.read_facts, []
+
+    def counted(steps):
+        sizes.append(steps.count())
+        return read(steps)
+
+    monkeypatch.setattr(engine, "read_facts", counted)
+    found = []
+    for few in (engine.FEW, 0):
+        run = CommandRun(spark, tempfile.mkdtemp(prefix="cmd-", dir="/tmp"), few=few).run(read_state(spark, sf001), read_command_log(spark, sf001), ("fly_drone",))
+        found.append((run.rounds, sorted((r.seq, r.accepted, r.reason) for r in run.outcomes.collect())))
+    assert found[0] == found[1]
+    assert sizes[found[0][0] - 1] < sizes[0] / 4 < sizes[-1]
