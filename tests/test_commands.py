@@ -7,7 +7,7 @@ import pytest
 
 from hoverfleet.operators.commands import engine
 from hoverfleet.operators.commands.engine import CommandRun, prepare_commands
-from hoverfleet.operators.commands.effects import changes, reads_of
+from hoverfleet.operators.commands.effects import READS, changes, reads_of
 from hoverfleet.operators.commands.facts import PART, kinds_in, start_facts
 from hoverfleet.operators.commands.feeds import daily_sales, location_history, state_changes
 from hoverfleet.schema import COMMAND_ARGS, COMMAND_LOG_SCHEMA, COMMAND_NAMES, PRIMARY_KEYS, STATE_SCHEMAS, STATE_TABLES
@@ -153,6 +153,25 @@ def test_only_wanted_commands_are_compared_for_copies(spark, sf001):
     assert plan.index("Aggregate") < plan.index("RepartitionByExpression") < plan.index("Filter")
 
 
+def test_only_arguments_that_commands_take_are_kept(spark, sf001):
+    kept = prepare_commands(read_command_log(spark, sf001), ("load_drone", "refuel_drone"))
+    assert set(kept.columns) == {"seq", "op", "issued_at", "problem", *COMMAND_ARGS["load_drone"], *COMMAND_ARGS["refuel_drone"]}
+
+
+@pytest.mark.parametrize("op, later", [("load_drone", {"quantity", "aboard"}), ("start_funding", None)])
+def test_facts_that_no_command_changes_are_read_once(spark, sf001, monkeypatch, op, later):
+    read, slots = engine.read_facts, []
+
+    def noted(steps):
+        slots.append({r.value for r in steps.where("act = 'read'").select("value").distinct().collect()})
+        return read(steps)
+
+    monkeypatch.setattr(engine, "read_facts", noted)
+    check_against_model(spark, sf001, (op,))
+    assert slots[0] == set(READS[op])
+    assert all(s == later for s in slots[1:]) and (len(slots) > 1) == (later is not None)
+
+
 def test_first_judgement_knows_distances(spark, sf001):
     folder = tempfile.mkdtemp(prefix="cmd-", dir="/tmp")
     CommandRun(spark, folder, stop_after=1).run(read_state(spark, sf001), read_command_log(spark, sf001), ("fly_drone",))
