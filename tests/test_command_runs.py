@@ -29,6 +29,24 @@ def test_stopped_run_resumes_without_reapplying(spark, sf001):
     assert got == want
 
 
+def test_late_rounds_keep_only_what_changed(spark, sf001):
+    state, log = read_state(spark, sf001), read_command_log(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    stopped = CommandRun(spark, folder, stop_after=5).run(state, log, ("fly_drone",))
+    assert stopped.rounds == 5 and stopped.outcomes.count() == 0
+    run = CommandRun(spark, folder).run(state, log, ("fly_drone",))
+    last = spark.read.parquet(f"{folder}/rounds/batch=0/round={4 + run.rounds}")
+    assert 0 < last.count() < run.judged.count() / 4
+    commands = {}
+    for r in _dicts(log):
+        if r["op"] == "fly_drone":
+            commands.setdefault(r["seq"], r)
+    model = Model({t: _dicts(state[t]) for t in STATE_TABLES})
+    assert {r.seq: r.accepted for r in run.outcomes.collect()} == model.apply(list(commands.values()))
+    assert sorted(map(str, _dicts(run.state["drones"]))) == sorted(map(str, model.rows("drones")))
+    assert spark.conf.get("spark.sql.codegen.wholeStage") == "true"
+
+
 def _row(seq, op, at, **args):
     base = {f.name: None for f in COMMAND_LOG_SCHEMA.fields}
     base.update(seq=seq, op=op, issued_at=at, **args)
